@@ -5,6 +5,8 @@ from panelkit.functions.columns import (
     LOWEST_BAND,
     clamp,
     coverage_band,
+    exact,
+    exact_mean,
     marker_size,
     nan_to_null,
     per_million,
@@ -18,6 +20,8 @@ __all__ = [
     "LOWEST_BAND",
     "clamp",
     "coverage_band",
+    "exact",
+    "exact_mean",
     "marker_size",
     "nan_to_null",
     "per_million",

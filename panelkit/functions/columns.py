@@ -24,6 +24,15 @@ PERIOD_ORIGIN = 1980
 PERIOD_WIDTH = 3
 
 
+# Exact arithmetic for coverage means that feed band thresholds. Values are
+# summed as decimals, which add exactly and in any order, so a mean that is
+# exactly on a cut (say 70) is not pushed below it by the order in which a
+# cluster happened to add the values. Inputs keep 12 decimals (a double
+# percentage such as 87.3 comes back as exactly 87.3); means keep 20.
+EXACT_VALUE = "decimal(20,12)"
+EXACT_MEAN = "decimal(38,20)"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -34,6 +43,17 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def exact(c: Column | str) -> Column:
+    """A double value as an exact decimal with 12 decimals (see EXACT_VALUE)."""
+    return _col(c).cast(EXACT_VALUE)
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of ``c`` (double or decimal) computed with exact decimal sums, as a decimal."""
+    col = _col(c)
+    return F.avg(col).cast(EXACT_MEAN)
+
+
 def per_million(numerator: Column | str, denominator: Column | str,
                 per: float = 1_000_000.0, on_zero: str = "null") -> Column:
     """numerator / denominator * per, dividing first.
@@ -80,8 +100,9 @@ def coverage_band(value: Column | str,
     v = _col(value)
     expr = None
     for bound, label in sorted(bands, key=lambda b: -b[0]):
-        expr = (F.when(v >= F.lit(bound), F.lit(label)) if expr is None
-                else expr.when(v >= F.lit(bound), F.lit(label)))
+        cut = F.lit(str(bound)).cast("decimal(10,4)")
+        expr = (F.when(v >= cut, F.lit(label)) if expr is None
+                else expr.when(v >= cut, F.lit(label)))
     return F.lit(lowest) if expr is None else expr.otherwise(F.lit(lowest))
 
 

@@ -40,7 +40,9 @@ def _imputed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
-    return periods.period_summary(_imputed(spark, folder))
+    i = _inputs(spark, folder)
+    enriched = panel.enriched_panel(i.cases, i.metadata, panel.population_long(i.population_wide))
+    return periods.period_summary(panel.imputed_panel(enriched, i.coverage, keep_exact=True))
 
 
 # Panel -----------------------------------------------------------------------
@@ -287,7 +289,9 @@ def dashboard_refresh(spark: SparkSession, folder: str, output: str | None = Non
                                               max_broadcast_rows), "_enriched_panel")
         gyr = write(rates.group_year_rates(enriched), "group_year_rates")
         write(charts.stacked_series(gyr), "stacked_series")
-        imputed = write(panel.imputed_panel(enriched, i.coverage, max_broadcast_rows), "imputed_panel")
+        imputed = write(panel.imputed_panel(enriched, i.coverage, max_broadcast_rows, keep_exact=True),
+                        "_imputed_panel_exact")
+        write(imputed.select(*panel.IMPUTED_COLUMNS), "imputed_panel")
         summary = write(periods.period_summary(imputed), "period_summary")
         write(periods.geo_overlay(summary, i.coordinates, max_broadcast_rows), "geo_overlay")
         write(periods.period_frames(summary, i.coordinates, max_broadcast_rows), "period_frames")

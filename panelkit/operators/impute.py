@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions import exact
+from panelkit.functions.columns import EXACT_MEAN
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialized
 
 
@@ -30,7 +32,8 @@ def pairing_counts(left: DataFrame, right: DataFrame, keys: Sequence[str], value
     rk = right.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_m"),
         F.count(value).alias("_c"),
-        F.sum(value).alias("_s"),
+        # 15 integer digits: room for sums of up to ~1e13 percentages.
+        F.sum(exact(value)).cast("decimal(27,12)").alias("_s"),
     )
     rk = rk.select(*[F.col(k).alias(lk_name) for k, lk_name in zip(keys, left_on)], "_m", "_c", "_s")
     joined = lk.join(rk, left_on, "left")
@@ -38,7 +41,7 @@ def pairing_counts(left: DataFrame, right: DataFrame, keys: Sequence[str], value
         *left_on, "_n",
         F.coalesce("_m", F.lit(0)).alias("_m"),
         F.coalesce("_c", F.lit(0)).alias("_c"),
-        F.coalesce("_s", F.lit(0.0)).alias("_s"),
+        F.coalesce("_s", F.lit(0).cast("decimal(27,12)")).alias("_s"),
     )
 
 
@@ -47,23 +50,32 @@ def paired_group_means(counts: DataFrame, by: Sequence[str], mean_col: str) -> D
 
     Equals the plain mean over the rows of the joined table: repeated left
     rows weigh each right value again. Groups with no value are left out.
+    The mean is an exact decimal (see ``EXACT_MEAN``): sums are exact, and
+    the single division keeps 20 decimals.
     """
     agg = counts.groupBy(*by).agg(
-        F.sum(F.col("_n") * F.col("_s")).alias("_sum"),
+        F.sum(F.col("_n").cast("decimal(10,0)") * F.col("_s")).alias("_sum"),
         F.sum(F.col("_n") * F.col("_c")).alias("_cnt"),
     )
-    return agg.where(F.col("_cnt") > 0).select(
-        *by, F.try_divide(F.col("_sum"), F.col("_cnt")).alias(mean_col))
+    mean = F.try_divide(F.col("_sum").cast("decimal(30,12)"), F.col("_cnt").cast("decimal(20,0)"))
+    return agg.where(F.col("_cnt") > 0).select(*by, mean.cast(EXACT_MEAN).alias(mean_col))
 
 
 def fill_from_means(df: DataFrame, means: DataFrame, by: Sequence[str], column: str,
-                    mean_col: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    mean_col: str, exact_col: str | None = None,
+                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Replace NULLs in ``column`` with the group's mean; observed values never change.
 
-    ``means`` holds one row per group. It is written once to the shared
-    folder, then broadcast if its row count is within the bound; otherwise
-    the join shuffles and AQE splits skewed groups.
+    ``means`` holds one row per group with a decimal ``mean_col``. It is
+    written once to the shared folder, then broadcast if its row count is
+    within the bound; otherwise the join shuffles and AQE splits skewed
+    groups. With ``exact_col``, the filled values are also kept as exact
+    decimals in that column, for means taken further on.
     """
     means = bounded_broadcast(materialized(means), max_broadcast_rows)
     joined = df.join(means, list(by), "left")
-    return joined.withColumn(column, F.coalesce(F.col(column), F.col(mean_col))).drop(mean_col)
+    if exact_col:
+        joined = joined.withColumn(
+            exact_col, F.coalesce(exact(column).cast(EXACT_MEAN), F.col(mean_col)))
+    filled = F.coalesce(F.col(column), F.col(mean_col).cast("double"))
+    return joined.withColumn(column, filled).drop(mean_col)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import coverage_band, period_label, period_start
+from panelkit.functions import coverage_band, exact, exact_mean, period_label, period_start
 from panelkit.operators.reshape import unpivot_columns
 from panelkit.sources.tables import ANTIGENS
 
@@ -27,12 +27,15 @@ def antigen_band_summary(coverage: DataFrame, code_length: int = 3) -> DataFrame
     """Per entity, code, three-year period and antigen: mean coverage, row count and band.
 
     Only rows with a code of exactly ``code_length`` characters count, and
-    for each antigen only rows with a value; the band uses the unrounded mean.
+    for each antigen only rows with a value; the band uses the unrounded mean,
+    summed exactly as decimals so that it does not depend on row order.
     """
     rows = coverage.where(F.col("code").isNotNull() & (F.length("code") == code_length))
     long = coverage_long(rows).where(F.col("coverage").isNotNull())
     agg = (long.withColumn("year_group", period_start("year"))
            .groupBy("country", "code", "year_group", "antigen")
-           .agg(F.avg("coverage").alias("coverage"), F.count(F.lit(1)).cast("long").alias("rows")))
+           .agg(exact_mean(exact("coverage")).alias("_mean"),
+                F.count(F.lit(1)).cast("long").alias("rows")))
     return agg.select("country", "code", "year_group", period_label("year_group").alias("period_label"),
-                      "antigen", "coverage", "rows", coverage_band("coverage").alias("category"))
+                      "antigen", F.col("_mean").cast("double").alias("coverage"), "rows",
+                      coverage_band("_mean").alias("category"))

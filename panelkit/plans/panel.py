@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions import per_million
+from panelkit.functions.columns import EXACT_MEAN
 from panelkit.operators.impute import fill_from_means, paired_group_means, pairing_counts
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from panelkit.operators.reshape import unpivot_years
@@ -22,6 +23,8 @@ ENRICHED_COLUMNS = ["country", "code", "year", "num_cases", "region", "income_gr
                     "total_pop", "cases_per_million"]
 IMPUTED_COLUMNS = ENRICHED_COLUMNS + ["pol3_immunization_rate"]
 COVERAGE_VALUE = "pol3_immunization_rate"
+# Exact decimal copy of the filled coverage, kept for means taken further on.
+COVERAGE_EXACT = "pol3_exact"
 
 
 def population_long(population_wide: DataFrame) -> DataFrame:
@@ -71,20 +74,25 @@ def country_coverage_means(enriched: DataFrame, coverage: DataFrame) -> DataFram
 
 
 def imputed_panel(enriched: DataFrame, coverage: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  keep_exact: bool = False) -> DataFrame:
     """The enriched panel with Pol3 coverage attached by exact name and year, gaps filled.
 
     Each panel row pairs with every coverage row of its (country, year), so
     repeated coverage keys repeat it; an unmatched row is kept once with a
     NULL rate. NULL rates then take the country's mean over the paired rows;
     a country with no rate keeps its NULLs. Building the means runs a small
-    job (they are written to the shared folder and size-checked).
+    job (they are written to the shared folder and size-checked). With
+    ``keep_exact`` the result also carries ``pol3_exact``, the same coverage
+    as an exact decimal, which :func:`panelkit.plans.periods.period_summary`
+    averages without rounding drift.
     """
     means = country_coverage_means(enriched, coverage)
     paired = enriched.join(pol3_coverage(coverage), ["country", "year"], "left")
     filled = fill_from_means(paired, means, ["country"], COVERAGE_VALUE, "_country_mean",
+                             exact_col=COVERAGE_EXACT if keep_exact else None,
                              max_broadcast_rows=max_broadcast_rows)
-    return filled.select(*IMPUTED_COLUMNS)
+    return filled.select(*IMPUTED_COLUMNS, *([COVERAGE_EXACT] if keep_exact else []))
 
 
 def entity_panel_lookup(enriched: DataFrame, coverage: DataFrame, name: str,
@@ -112,7 +120,7 @@ def imputation_audit(enriched: DataFrame, coverage: DataFrame) -> DataFrame:
     agg = counts.groupBy("country").agg(
         F.sum(per_key_rows).cast("long").alias("rows"),
         F.sum(F.col("_n") * F.col("_c")).cast("long").alias("observed"),
-        F.sum(F.col("_n") * F.col("_s")).alias("_sum"),
+        F.sum(F.col("_n").cast("decimal(10,0)") * F.col("_s")).alias("_sum"),
     )
     missing = F.col("rows") - F.col("observed")
     has_mean = F.col("observed") > 0
@@ -120,5 +128,7 @@ def imputation_audit(enriched: DataFrame, coverage: DataFrame) -> DataFrame:
         "country", "rows", "observed",
         F.when(has_mean, missing).otherwise(F.lit(0)).cast("long").alias("imputed"),
         F.when(has_mean, F.lit(0)).otherwise(missing).cast("long").alias("still_null"),
-        F.when(has_mean, F.try_divide(F.col("_sum"), F.col("observed"))).alias("country_mean"),
+        F.when(has_mean, F.try_divide(F.col("_sum").cast("decimal(30,12)"),
+                                      F.col("observed").cast("decimal(20,0)"))
+               .cast(EXACT_MEAN).cast("double")).alias("country_mean"),
     )

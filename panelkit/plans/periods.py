@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import (coverage_band, marker_size, period_label, period_start,
-                                round_half_even)
+from panelkit.functions import (coverage_band, exact, exact_mean, marker_size, period_label,
+                                period_start, round_half_even)
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from panelkit.operators.ordering import global_position, top_k_per_group
 from panelkit.operators.reshape import nest
@@ -37,8 +37,12 @@ def period_summary(imputed: DataFrame) -> DataFrame:
     Uses imputed-panel rows with coverage, rate, code and income group, and a
     code of exactly three characters. These filters reach the case scan and
     the lookup joins; the coverage means were computed before them. The band
-    uses the unrounded mean coverage.
+    uses the unrounded mean coverage, summed exactly as decimals (from the
+    panel's ``pol3_exact`` column when it has one), so that a mean lying on
+    a band's lower bound gets that band however the rows were partitioned.
     """
+    coverage = (F.col("pol3_exact") if "pol3_exact" in imputed.columns
+                else exact("pol3_immunization_rate"))
     rows = imputed.where(
         F.col("pol3_immunization_rate").isNotNull()
         & F.col("cases_per_million").isNotNull()
@@ -46,14 +50,15 @@ def period_summary(imputed: DataFrame) -> DataFrame:
         & (F.length("code") == MAP_CODE_LENGTH)
         & F.col("income_group").isNotNull())
     grouped = rows.withColumn("year_group", period_start("year")).groupBy(*SUMMARY_KEY).agg(
-        F.avg("pol3_immunization_rate").alias("pol3_immunization_rate"),
+        exact_mean(coverage).alias("_coverage"),
         F.avg("cases_per_million").alias("cases_per_million"),
         F.avg("total_pop").alias("total_pop"),
     )
     return grouped.select(
         "country", "code", "year_group", period_label("year_group").alias("period_label"),
-        "income_group", "pol3_immunization_rate", "cases_per_million", "total_pop",
-        coverage_band("pol3_immunization_rate").alias("vaccination_category"),
+        "income_group", F.col("_coverage").cast("double").alias("pol3_immunization_rate"),
+        "cases_per_million", "total_pop",
+        coverage_band("_coverage").alias("vaccination_category"),
         marker_size("cases_per_million").alias("bubble_size"),
     )
 

@@ -10,7 +10,7 @@ WITH long AS (
 ),
 g AS (
     SELECT country, code, CAST(1980 + 3 * floor((year - 1980) / 3) AS INTEGER) AS year_group, antigen,
-           AVG(coverage) AS coverage, COUNT(*) AS rows
+           AVG(CAST(coverage AS DECIMAL(38, 12))) AS coverage, COUNT(*) AS rows
     FROM long WHERE coverage IS NOT NULL
     GROUP BY ALL
 )

@@ -22,10 +22,17 @@ paired AS (
     FROM enriched e
     LEFT JOIN vaccination_coverage v ON v.entity = e.country AND v.year = e.year
 ),
+filled AS (
+    SELECT *,
+           SUM(CAST(pol3 AS DECIMAL(38, 12))) OVER (PARTITION BY country) AS fill_sum,
+           COUNT(pol3) OVER (PARTITION BY country) AS fill_count
+    FROM paired
+),
 imputed AS (
     SELECT country, code, year, num_cases, region, income_group, total_pop, cases_per_million,
-           COALESCE(pol3, AVG(pol3) OVER (PARTITION BY country)) AS pol3_immunization_rate
-    FROM paired
+           COALESCE(pol3, fill_sum / NULLIF(fill_count, 0)) AS pol3_immunization_rate,
+           pol3 AS observed, fill_sum, fill_count
+    FROM filled
 ),
 summary_rows AS (
     SELECT *, CAST(1980 + 3 * floor((year - 1980) / 3) AS INTEGER) AS year_group
@@ -34,8 +41,15 @@ summary_rows AS (
       AND code IS NOT NULL AND length(code) = 3 AND income_group IS NOT NULL
 ),
 summary_means AS (
+    -- Mean coverage as one exact ratio: observed values plus k filled values
+    -- of fill_sum / fill_count each, over n rows.
     SELECT country, code, year_group, income_group,
-           AVG(pol3_immunization_rate) AS p, AVG(cases_per_million) AS c, AVG(total_pop) AS t
+           CASE WHEN COUNT(*) FILTER (WHERE observed IS NULL) = 0
+                THEN SUM(CAST(observed AS DECIMAL(38, 12))) / COUNT(*)
+                ELSE (COALESCE(SUM(CAST(observed AS DECIMAL(38, 12))), 0) * ANY_VALUE(fill_count)
+                      + COUNT(*) FILTER (WHERE observed IS NULL) * ANY_VALUE(fill_sum))
+                     / (COUNT(*) * ANY_VALUE(fill_count)) END AS p,
+           AVG(cases_per_million) AS c, AVG(total_pop) AS t
     FROM summary_rows
     GROUP BY country, code, year_group, income_group
 ),

@@ -22,10 +22,19 @@ paired AS (
     FROM enriched e
     LEFT JOIN vaccination_coverage v ON v.entity = e.country AND v.year = e.year
 ),
+filled AS (
+    SELECT *,
+           SUM(CAST(pol3 AS DECIMAL(38, 12))) OVER (PARTITION BY country) AS fill_sum,
+           COUNT(pol3) OVER (PARTITION BY country) AS fill_count
+    FROM paired
+),
 imputed AS (
     SELECT country, code, year, num_cases, region, income_group, total_pop, cases_per_million,
-           COALESCE(pol3, AVG(pol3) OVER (PARTITION BY country)) AS pol3_immunization_rate
-    FROM paired
+           COALESCE(pol3, fill_sum / NULLIF(fill_count, 0)) AS pol3_immunization_rate,
+           pol3 AS observed, fill_sum, fill_count
+    FROM filled
 )
-SELECT * FROM imputed
+SELECT country, code, year, num_cases, region, income_group, total_pop, cases_per_million,
+       pol3_immunization_rate
+FROM imputed
 WHERE country = (SELECT country FROM cases GROUP BY country ORDER BY COUNT(*) DESC, country LIMIT 1)

@@ -131,7 +131,8 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
             seen_coverage = (spark.read.parquet(f"{state}/coverage").where(seen).drop("batch_id")
                              .join(touched, ["country"], "left_semi"))
             enriched = enriched_panel(seen_cases, metadata, population, max_broadcast_rows)
-            fresh = period_summary(imputed_panel(enriched, seen_coverage, max_broadcast_rows))
+            fresh = period_summary(imputed_panel(enriched, seen_coverage, max_broadcast_rows,
+                                                 keep_exact=True))
             if batch_id > 0:
                 previous = spark.read.parquet(f"{output}/version={batch_id - 1}")
                 fresh = previous.join(touched, ["country"], "left_anti").unionByName(fresh)
