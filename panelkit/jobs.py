@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS
-from panelkit.plans import antigens, charts, panel, periods, quality, rates
+from panelkit.plans import antigens, charts, panel, periods, quality, rates, trends
 from panelkit.session import new_run_folder, shared_folder
 from panelkit.sources.publish import export_partitioned, publish_run, read_published
 from panelkit.sources.tables import PanelInputs, PanelPaths
@@ -95,6 +95,11 @@ def antigen_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     return antigens.antigen_band_summary(_inputs(spark, folder).coverage)
 
 
+def coverage_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity: least-squares trend of observed Pol3 coverage over the years."""
+    return trends.coverage_trend(_inputs(spark, folder).coverage)
+
+
 # Rates and charts ------------------------------------------------------------
 
 def group_year_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the plans are written for. AQE re-plans joins from runtime sizes,
-# coalesces small shuffle partitions and splits skewed join partitions.
+# coalesces small shuffle partitions and splits skewed join partitions (a
+# country code can hold a large share of all case rows). Shuffle partitions
+# are sized by AQE towards the advisory size, so the initial count only has
+# to be high enough for the largest shuffle: roughly its bytes / 256 MB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
