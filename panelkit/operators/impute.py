@@ -17,18 +17,18 @@ from panelkit.functions.columns import EXACT_MEAN
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialized
 
 
-def pairing_counts(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str,
-                   left_on: Sequence[str] | None = None) -> DataFrame:
-    """Per left key, what a left join of ``left`` to ``right`` on ``keys`` would hold.
+def pairing_weights(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str,
+                    left_on: Sequence[str] | None = None) -> DataFrame:
+    """Per left row, what a left join of ``left`` to ``right`` on ``keys`` would pair it with.
 
-    Returns one row per distinct left key with ``_n`` (left rows), ``_m``
-    (right rows with that key), ``_c`` (those with a non-null ``value``) and
-    ``_s`` (their sum). The joined table has ``_n * max(_m, 1)`` rows for the
-    key, ``_n * _c`` of them with a value summing to ``_n * _s``. Both inputs
-    are reduced to one row per key before the join.
+    Returns the left key columns with ``_m`` (right rows with that key),
+    ``_c`` (those with a non-null ``value``) and ``_s`` (their exact decimal
+    sum). In the joined table the row appears ``max(_m, 1)`` times, ``_c`` of
+    them with a value, summing to ``_s``. Only the right side is reduced to
+    one row per key; left rows go straight into the join, so no aggregation
+    runs over the (nearly unique) left keys.
     """
     left_on = list(left_on or keys)
-    lk = left.groupBy(*left_on).agg(F.count(F.lit(1)).alias("_n"))
     rk = right.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_m"),
         F.count(value).alias("_c"),
@@ -36,27 +36,27 @@ def pairing_counts(left: DataFrame, right: DataFrame, keys: Sequence[str], value
         F.sum(exact(value)).cast("decimal(27,12)").alias("_s"),
     )
     rk = rk.select(*[F.col(k).alias(lk_name) for k, lk_name in zip(keys, left_on)], "_m", "_c", "_s")
-    joined = lk.join(rk, left_on, "left")
+    # One row per right key still grows with the data, so it is joined by
+    # shuffle rather than gathered on the driver for a broadcast.
+    joined = left.select(*left_on).join(rk.hint("shuffle_merge"), left_on, "left")
     return joined.select(
-        *left_on, "_n",
+        *left_on,
         F.coalesce("_m", F.lit(0)).alias("_m"),
         F.coalesce("_c", F.lit(0)).alias("_c"),
         F.coalesce("_s", F.lit(0).cast("decimal(27,12)")).alias("_s"),
     )
 
 
-def paired_group_means(counts: DataFrame, by: Sequence[str], mean_col: str) -> DataFrame:
-    """Mean of the paired values per group from :func:`pairing_counts` output.
+def paired_group_means(weights: DataFrame, by: Sequence[str], mean_col: str) -> DataFrame:
+    """Mean of the paired values per group from :func:`pairing_weights` output.
 
     Equals the plain mean over the rows of the joined table: repeated left
     rows weigh each right value again. Groups with no value are left out.
     The mean is an exact decimal (see ``EXACT_MEAN``): sums are exact, and
-    the single division keeps 20 decimals.
+    the single division keeps 20 decimals. The grouping is partial on the
+    map side, so each task ships one row per group.
     """
-    agg = counts.groupBy(*by).agg(
-        F.sum(F.col("_n").cast("decimal(10,0)") * F.col("_s")).alias("_sum"),
-        F.sum(F.col("_n") * F.col("_c")).alias("_cnt"),
-    )
+    agg = weights.groupBy(*by).agg(F.sum("_s").alias("_sum"), F.sum("_c").alias("_cnt"))
     mean = F.try_divide(F.col("_sum").cast("decimal(30,12)"), F.col("_cnt").cast("decimal(20,0)"))
     return agg.where(F.col("_cnt") > 0).select(*by, mean.cast(EXACT_MEAN).alias(mean_col))
 
@@ -72,7 +72,7 @@ def fill_from_means(df: DataFrame, means: DataFrame, by: Sequence[str], column:
     groups. With ``exact_col``, the filled values are also kept as exact
     decimals in that column, for means taken further on.
     """
-    means = bounded_broadcast(materialized(means), max_broadcast_rows)
+    means = bounded_broadcast(materialized(means, "group_means"), max_broadcast_rows)
     joined = df.join(means, list(by), "left")
     if exact_col:
         joined = joined.withColumn(

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.session import has_checkpoint_dir
+from panelkit.session import new_run_folder
 
 # Largest lookup side broadcast to every executor. Lookup rows here are a few
 # short strings and doubles (well under 200 bytes), so this bounds a broadcast
@@ -33,17 +33,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return the written copy.
+def materialized(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return the written copy.
 
-    Used for small derived tables that are both size-checked and joined: the
-    check and the join then read the same written rows instead of computing
-    them twice, and an executor loss no longer replays their lineage. Without
-    a checkpoint folder the plan is returned unchanged.
+    Used for derived tables that are read more than once (a size check and
+    a join) or whose row tags must stay fixed: readers then see the same
+    written rows instead of recomputing them, and an executor loss no longer
+    replays their lineage. One job computes and writes the rows; a plain
+    ``checkpoint()`` would compute them a second time to save them. Without
+    a shared folder (``spark.checkpoint.dir``) the plan is returned unchanged.
     """
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    try:
+        folder = new_run_folder(spark, f"written/{label}")
+    except RuntimeError:
+        return df
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import per_million
 from panelkit.functions.columns import EXACT_MEAN
-from panelkit.operators.impute import fill_from_means, paired_group_means, pairing_counts
+from panelkit.operators.impute import fill_from_means, paired_group_means, pairing_weights
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from panelkit.operators.reshape import unpivot_years
 
@@ -68,9 +68,9 @@ def country_coverage_means(enriched: DataFrame, coverage: DataFrame) -> DataFram
     or population do, and repeated rows on either side weigh again. Built
     from one-row-per-key aggregates of both sides, never from the pairing.
     """
-    counts = pairing_counts(enriched.select("country", "year"), pol3_coverage(coverage),
-                            ["country", "year"], COVERAGE_VALUE)
-    return paired_group_means(counts, ["country"], "_country_mean")
+    weights = pairing_weights(enriched.select("country", "year"), pol3_coverage(coverage),
+                              ["country", "year"], COVERAGE_VALUE)
+    return paired_group_means(weights, ["country"], "_country_mean")
 
 
 def imputed_panel(enriched: DataFrame, coverage: DataFrame,
@@ -88,7 +88,9 @@ def imputed_panel(enriched: DataFrame, coverage: DataFrame,
     averages without rounding drift.
     """
     means = country_coverage_means(enriched, coverage)
-    paired = enriched.join(pol3_coverage(coverage), ["country", "year"], "left")
+    # Both sides grow with the data: plan a shuffle join even when a file-size
+    # estimate would call the coverage side small.
+    paired = enriched.join(pol3_coverage(coverage).hint("shuffle_merge"), ["country", "year"], "left")
     filled = fill_from_means(paired, means, ["country"], COVERAGE_VALUE, "_country_mean",
                              exact_col=COVERAGE_EXACT if keep_exact else None,
                              max_broadcast_rows=max_broadcast_rows)
@@ -110,17 +112,16 @@ def entity_panel_lookup(enriched: DataFrame, coverage: DataFrame, name: str,
 def imputation_audit(enriched: DataFrame, coverage: DataFrame) -> DataFrame:
     """Per country: paired rows, observed, imputed and still-missing coverage, and the fill mean.
 
-    Counted over the panel-coverage pairing before filling, from per-key
-    aggregates: a key with ``n`` panel rows and ``m`` coverage rows (``c``
-    with a value) pairs into ``n * max(m, 1)`` rows, ``n * c`` observed.
+    Counted over the panel-coverage pairing before filling, without forming
+    it: a panel row whose key has ``m`` coverage rows (``c`` with a value)
+    pairs into ``max(m, 1)`` rows, ``c`` of them observed.
     """
-    counts = pairing_counts(enriched.select("country", "year"), pol3_coverage(coverage),
-                            ["country", "year"], COVERAGE_VALUE)
-    per_key_rows = F.col("_n") * F.greatest(F.col("_m"), F.lit(1))
-    agg = counts.groupBy("country").agg(
-        F.sum(per_key_rows).cast("long").alias("rows"),
-        F.sum(F.col("_n") * F.col("_c")).cast("long").alias("observed"),
-        F.sum(F.col("_n").cast("decimal(10,0)") * F.col("_s")).alias("_sum"),
+    weights = pairing_weights(enriched.select("country", "year"), pol3_coverage(coverage),
+                              ["country", "year"], COVERAGE_VALUE)
+    agg = weights.groupBy("country").agg(
+        F.sum(F.greatest(F.col("_m"), F.lit(1))).cast("long").alias("rows"),
+        F.sum("_c").cast("long").alias("observed"),
+        F.sum("_s").alias("_sum"),
     )
     missing = F.col("rows") - F.col("observed")
     has_mean = F.col("observed") > 0
