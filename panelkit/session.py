@@ -51,11 +51,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether DataFrame.checkpoint() can be used in this session."""
-    return bool(spark.sparkContext.getCheckpointDir())
-
-
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
