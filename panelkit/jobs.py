@@ -100,6 +100,12 @@ def coverage_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.coverage_trend(_inputs(spark, folder).coverage)
 
 
+def panel_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity: case and coverage years, and the years only one of the two tables has."""
+    i = _inputs(spark, folder)
+    return trends.panel_gap_report(i.cases, i.coverage)
+
+
 # Rates and charts ------------------------------------------------------------
 
 def group_year_rates(spark: SparkSession, folder: str) -> DataFrame:

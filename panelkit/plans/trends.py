@@ -24,3 +24,24 @@ def coverage_trend(coverage: DataFrame) -> DataFrame:
                                        F.max("year").cast("int").alias("last_year"))
     return fit.join(span, ["country"]).select(
         "country", "n", "first_year", "last_year", "slope", "intercept", "r2")
+
+
+def panel_gap_report(cases: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Per entity: years with case rows, years with coverage rows, and the years only one has.
+
+    ``case_years_without_coverage`` are the years whose coverage the imputed
+    panel fills with the entity mean; ``coverage_years_without_cases`` are
+    coverage years that never reach the panel (and do not count toward the
+    mean). Names compare exactly. Both sides are reduced to distinct
+    (entity, year) keys before a full outer join.
+    """
+    case_keys = cases.select("country", "year").distinct().withColumn("_case", F.lit(True))
+    cov_keys = coverage.select("country", "year").distinct().withColumn("_cov", F.lit(True))
+    keys = case_keys.join(cov_keys, ["country", "year"], "full")
+    has_case, has_cov = F.col("_case").isNotNull(), F.col("_cov").isNotNull()
+    return keys.groupBy("country").agg(
+        F.count_if(has_case).cast("long").alias("case_years"),
+        F.count_if(has_cov).cast("long").alias("coverage_years"),
+        F.count_if(has_case & ~has_cov).cast("long").alias("case_years_without_coverage"),
+        F.count_if(has_cov & ~has_case).cast("long").alias("coverage_years_without_cases"),
+    )
