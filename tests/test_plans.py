@@ -37,3 +37,26 @@ def test_top_k_limits_before_the_shuffle(spark, data_dir):
     df.collect()
     plan = plan_text(df)
     assert "WindowGroupLimit" in plan
+
+
+def test_lookups_beyond_the_bound_shuffle_and_agree(spark, data_dir):
+    from panelkit.plans import panel
+    from panelkit.sources.tables import PanelInputs
+    from tests.oracle import compare
+
+    i = PanelInputs.from_folder(spark, f"{data_dir}/odd")
+    pop = panel.population_long(i.population_wide)
+    broadcast = panel.enriched_panel(i.cases, i.metadata, pop)
+    shuffled = panel.enriched_panel(i.cases, i.metadata, pop, max_broadcast_rows=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = shuffled.collect()
+        plan = plan_text(shuffled)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    diff = compare(broadcast.columns, [tuple(r) for r in broadcast.collect()],
+                   shuffled.columns, [tuple(r) for r in rows])
+    assert diff is None, diff
