@@ -33,7 +33,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def materialized(df: DataFrame, label: str = "table") -> DataFrame:
+def materialized(df: DataFrame, label: str = "table", required: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return the written copy.
 
     Used for derived tables that are read more than once (a size check and
@@ -41,12 +41,16 @@ def materialized(df: DataFrame, label: str = "table") -> DataFrame:
     written rows instead of recomputing them, and an executor loss no longer
     replays their lineage. One job computes and writes the rows; a plain
     ``checkpoint()`` would compute them a second time to save them. Without
-    a shared folder (``spark.checkpoint.dir``) the plan is returned unchanged.
+    a shared folder (``spark.checkpoint.dir``) the plan is returned unchanged,
+    unless ``required`` (the rows must be written once, as when they carry
+    tags that a recomputation could change), which raises instead.
     """
     spark = df.sparkSession
     try:
         folder = new_run_folder(spark, f"written/{label}")
     except RuntimeError:
+        if required:
+            raise
         return df
     df.write.parquet(folder)
     return spark.read.parquet(folder)

@@ -24,7 +24,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str],
     tagged = (df.orderBy(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_id", F.monotonically_increasing_id()))
-    tagged = materialized(tagged, "positions")
+    tagged = materialized(tagged, "positions", required=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
