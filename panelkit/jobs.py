@@ -28,21 +28,25 @@ def _raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    i = _inputs(spark, folder)
+def _enriched_from(i: PanelInputs) -> DataFrame:
     return panel.enriched_panel(i.cases, i.metadata, panel.population_long(i.population_wide))
 
 
+def _summary_from(i: PanelInputs) -> DataFrame:
+    return periods.period_summary(panel.imputed_panel(_enriched_from(i), i.coverage, keep_exact=True))
+
+
+def _enriched(spark: SparkSession, folder: str) -> DataFrame:
+    return _enriched_from(_inputs(spark, folder))
+
+
 def _imputed(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
-    enriched = panel.enriched_panel(i.cases, i.metadata, panel.population_long(i.population_wide))
-    return panel.imputed_panel(enriched, i.coverage)
+    return panel.imputed_panel(_enriched_from(i), i.coverage)
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
-    i = _inputs(spark, folder)
-    enriched = panel.enriched_panel(i.cases, i.metadata, panel.population_long(i.population_wide))
-    return periods.period_summary(panel.imputed_panel(enriched, i.coverage, keep_exact=True))
+    return _summary_from(_inputs(spark, folder))
 
 
 # Panel -----------------------------------------------------------------------
@@ -69,15 +73,13 @@ def entity_panel_lookup(spark: SparkSession, folder: str, name: str | None = Non
     if name is None:
         name = busiest_entity(spark, folder) or ""
     i = _inputs(spark, folder)
-    enriched = panel.enriched_panel(i.cases, i.metadata, panel.population_long(i.population_wide))
-    return panel.entity_panel_lookup(enriched, i.coverage, name)
+    return panel.entity_panel_lookup(_enriched_from(i), i.coverage, name)
 
 
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity: observed, imputed and still-missing coverage rows and the fill mean."""
     i = _inputs(spark, folder)
-    enriched = panel.enriched_panel(i.cases, i.metadata, panel.population_long(i.population_wide))
-    return panel.imputation_audit(enriched, i.coverage)
+    return panel.imputation_audit(_enriched_from(i), i.coverage)
 
 
 def population_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,17 +165,20 @@ def period_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Period summary rows drawable as map points."""
-    return periods.geo_overlay(_summary(spark, folder), _inputs(spark, folder).coordinates)
+    i = _inputs(spark, folder)
+    return periods.geo_overlay(_summary_from(i), i.coordinates)
 
 
 def period_frames(spark: SparkSession, folder: str) -> DataFrame:
     """One map animation frame per period with its area and point layers."""
-    return periods.period_frames(_summary(spark, folder), _inputs(spark, folder).coordinates)
+    i = _inputs(spark, folder)
+    return periods.period_frames(_summary_from(i), i.coordinates)
 
 
 def first_period_view(spark: SparkSession, folder: str) -> DataFrame:
     """The map's opening view: the earliest period's rows with point coordinates."""
-    return periods.first_period_view(_summary(spark, folder), _inputs(spark, folder).coordinates)
+    i = _inputs(spark, folder)
+    return periods.first_period_view(_summary_from(i), i.coordinates)
 
 
 def ordered_period_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,7 +272,7 @@ def frames_export(spark: SparkSession, folder: str, output: str | None = None) -
     """
     output = output or f"{shared_folder(spark)}/panelkit/frames_export"
     i = _inputs(spark, folder)
-    layers = periods.map_layers(_summary(spark, folder), i.coordinates)
+    layers = periods.map_layers(_summary_from(i), i.coordinates)
     export_partitioned(layers, output, ["period_label"])
     back = spark.read.schema(layers.schema).parquet(output)
     return back.select(*periods.OVERLAY_COLUMNS)

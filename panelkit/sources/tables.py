@@ -17,6 +17,7 @@ Working schemas:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,13 @@ ANTIGENS: tuple[tuple[str, str], ...] = (
     ("hepb3_pct", "HepB3"),
 )
 
+# Columns the working readers use. Parquet binds them by name, so giving the
+# schema skips inference and ignores any other columns in the files.
 CASES_SCHEMA = "entity string, code string, year int, paralytic_cases double"
 COVERAGE_SCHEMA = ("entity string, code string, year int, pol3_pct double, dtp3_pct double, "
                    "mcv1_pct double, bcg_pct double, hepb3_pct double")
+METADATA_SCHEMA = "country_code string, region string, income_group string"
+COORDINATES_SCHEMA = "country string, lat double, lon double"
 
 
 @dataclass(frozen=True)
@@ -102,15 +107,15 @@ def coordinates_working(raw: DataFrame) -> DataFrame:
 
 
 def read_cases(spark: SparkSession, path: str) -> DataFrame:
-    return cases_working(spark.read.parquet(path))
+    return cases_working(spark.read.schema(CASES_SCHEMA).parquet(path))
 
 
 def read_coverage(spark: SparkSession, path: str) -> DataFrame:
-    return coverage_working(spark.read.parquet(path))
+    return coverage_working(spark.read.schema(COVERAGE_SCHEMA).parquet(path))
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
-    return metadata_working(spark.read.parquet(path))
+    return metadata_working(spark.read.schema(METADATA_SCHEMA).parquet(path))
 
 
 def read_population_wide(spark: SparkSession, path: str) -> DataFrame:
@@ -119,29 +124,36 @@ def read_population_wide(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_coordinates(spark: SparkSession, path: str) -> DataFrame:
-    return coordinates_working(spark.read.parquet(path))
+    return coordinates_working(spark.read.schema(COORDINATES_SCHEMA).parquet(path))
 
 
-@dataclass(frozen=True)
 class PanelInputs:
-    """The five raw inputs as lazily read DataFrames (working names, NaN as NULL)."""
-
-    cases: DataFrame
-    coverage: DataFrame
-    metadata: DataFrame
-    population_wide: DataFrame
-    coordinates: DataFrame
+    """The five raw inputs in working names (NaN as NULL), each read on first use."""
 
-    @classmethod
-    def read(cls, spark: SparkSession, paths: PanelPaths) -> "PanelInputs":
-        return cls(
-            cases=read_cases(spark, paths.cases),
-            coverage=read_coverage(spark, paths.coverage),
-            metadata=read_metadata(spark, paths.metadata),
-            population_wide=read_population_wide(spark, paths.population),
-            coordinates=read_coordinates(spark, paths.coordinates),
-        )
+    def __init__(self, spark: SparkSession, paths: PanelPaths):
+        self.spark = spark
+        self.paths = paths
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "PanelInputs":
-        return cls.read(spark, PanelPaths.in_folder(folder))
+        return cls(spark, PanelPaths.in_folder(folder))
+
+    @cached_property
+    def cases(self) -> DataFrame:
+        return read_cases(self.spark, self.paths.cases)
+
+    @cached_property
+    def coverage(self) -> DataFrame:
+        return read_coverage(self.spark, self.paths.coverage)
+
+    @cached_property
+    def metadata(self) -> DataFrame:
+        return read_metadata(self.spark, self.paths.metadata)
+
+    @cached_property
+    def population_wide(self) -> DataFrame:
+        return read_population_wide(self.spark, self.paths.population)
+
+    @cached_property
+    def coordinates(self) -> DataFrame:
+        return read_coordinates(self.spark, self.paths.coordinates)
