@@ -95,6 +95,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+# Stored rows of the streaming period summary are split into this many entity
+# buckets, so that a batch reads back only the buckets of the entities it touched.
+STATE_BUCKETS = 64
+STATE_CASES_SCHEMA = "country string, code string, year int, num_cases double, batch_id int, bucket int"
+STATE_COVERAGE_SCHEMA = "country string, code string, year int, pol3 double, batch_id int, bucket int"
+
+
 def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, state: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
@@ -102,11 +109,13 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
 
     A new row can change its entity's mean coverage and so every filled value
     and period row of that entity. Each batch therefore (1) stores its raw
-    rows under ``state`` by batch id, (2) recomputes the summary of the
-    entities it touched from all their stored rows, and (3) writes version
-    ``output/version=<batch_id>`` as the previous version without those
-    entities plus their new rows. Versions are written whole, so a replayed
-    batch rewrites the same version from the same inputs.
+    rows under ``state`` by batch id and entity bucket, (2) recomputes the
+    summary of the entities it touched from all their stored rows, reading
+    only their buckets (the semi-join on the bucket column lets Spark prune
+    the others), and (3) writes version ``output/version=<batch_id>`` as the
+    previous version without those entities plus their new rows. Versions
+    are written whole, so a replayed batch rewrites the same version from
+    the same inputs.
     """
     cases = cases_working(stream_table(spark, paths.cases, CASES_SCHEMA, max_files_per_trigger))
     coverage = coverage_working(stream_table(spark, paths.coverage, COVERAGE_SCHEMA,
@@ -118,18 +127,30 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
     metadata, population = _static_lookups(spark, paths)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.withColumn(
+            "bucket", F.pmod(F.xxhash64("country"), F.lit(STATE_BUCKETS)).cast("int")).persist()
         try:
-            (batch.where(F.col("source") == "cases").select("country", "code", "year", "num_cases")
-             .write.mode("overwrite").parquet(f"{state}/cases/batch_id={batch_id}"))
-            (batch.where(F.col("source") == "coverage").select("country", "code", "year", "pol3")
-             .write.mode("overwrite").parquet(f"{state}/coverage/batch_id={batch_id}"))
+            # Clustering by bucket first writes one file per bucket and batch.
+            (batch.where(F.col("source") == "cases")
+             .select("country", "code", "year", "num_cases", "bucket")
+             .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{state}/cases/batch_id={batch_id}"))
+            (batch.where(F.col("source") == "coverage")
+             .select("country", "code", "year", "pol3", "bucket")
+             .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{state}/coverage/batch_id={batch_id}"))
             touched = batch.select("country").distinct()
-            seen = F.col("batch_id") <= batch_id
-            seen_cases = (spark.read.parquet(f"{state}/cases").where(seen).drop("batch_id")
-                          .join(touched, ["country"], "left_semi"))
-            seen_coverage = (spark.read.parquet(f"{state}/coverage").where(seen).drop("batch_id")
-                             .join(touched, ["country"], "left_semi"))
+            buckets = batch.select("bucket").distinct()
+
+            def stored(kind: str, schema: str) -> DataFrame:
+                rows = spark.read.schema(schema).parquet(f"{state}/{kind}")
+                return (rows.where(F.col("batch_id") <= batch_id)
+                        .join(buckets, ["bucket"], "left_semi")
+                        .join(touched, ["country"], "left_semi")
+                        .drop("batch_id", "bucket"))
+
+            seen_cases = stored("cases", STATE_CASES_SCHEMA)
+            seen_coverage = stored("coverage", STATE_COVERAGE_SCHEMA)
             enriched = enriched_panel(seen_cases, metadata, population, max_broadcast_rows)
             fresh = period_summary(imputed_panel(enriched, seen_coverage, max_broadcast_rows,
                                                  keep_exact=True))
