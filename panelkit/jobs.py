@@ -33,7 +33,7 @@ def _enriched_from(i: PanelInputs) -> DataFrame:
 
 
 def _summary_from(i: PanelInputs) -> DataFrame:
-    return periods.period_summary(panel.imputed_panel(_enriched_from(i), i.coverage, keep_exact=True))
+    return periods.period_summary_from_panel(_enriched_from(i), i.coverage)
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import (coverage_band, exact, exact_mean, marker_size, period_label,
                                 period_start, round_half_even)
+from panelkit.functions.columns import EXACT_MEAN
+from panelkit.operators.impute import fill_from_means
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from panelkit.operators.ordering import global_position, top_k_per_group
 from panelkit.operators.reshape import nest
 from panelkit.operators.stats import least_squares, pearson
+from panelkit.plans.panel import COVERAGE_VALUE, country_coverage_means, pol3_coverage
 from panelkit.plans.rates import QUANTILE_ACCURACY
 
 SUMMARY_KEY = ["country", "code", "year_group", "income_group"]
@@ -54,6 +57,11 @@ def period_summary(imputed: DataFrame) -> DataFrame:
         F.avg("cases_per_million").alias("cases_per_million"),
         F.avg("total_pop").alias("total_pop"),
     )
+    return _summary_columns(grouped)
+
+
+def _summary_columns(grouped: DataFrame) -> DataFrame:
+    """Period rows from grouped means (``_coverage`` an exact decimal mean)."""
     return grouped.select(
         "country", "code", "year_group", period_label("year_group").alias("period_label"),
         "income_group", F.col("_coverage").cast("double").alias("pol3_immunization_rate"),
@@ -63,6 +71,46 @@ def period_summary(imputed: DataFrame) -> DataFrame:
     )
 
 
+def period_summary_from_panel(enriched: DataFrame, coverage: DataFrame,
+                              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The same rows as ``period_summary(imputed_panel(enriched, coverage))``, built leaner.
+
+    Coverage rows are first reduced to one row per (country, year, value)
+    with a count, so copies of a row collapse on the map side before the
+    shuffle, and the count rides along as a weight instead of repeating
+    panel rows: however many copies a key holds, the join emits one row per
+    distinct value. Weighted means equal the plain means over the repeated
+    rows; the coverage mean is still summed exactly.
+    """
+    means = country_coverage_means(enriched, coverage)
+    values = (pol3_coverage(coverage).groupBy("country", "year", COVERAGE_VALUE)
+              .agg(F.count(F.lit(1)).alias("_w")))
+    rows = enriched.where(
+        F.col("cases_per_million").isNotNull() & F.col("code").isNotNull()
+        & (F.length("code") == MAP_CODE_LENGTH) & F.col("income_group").isNotNull())
+    paired = rows.join(values.hint("shuffle_merge"), ["country", "year"], "left")
+    filled = fill_from_means(paired, means, ["country"], COVERAGE_VALUE, "_country_mean",
+                             exact_col="pol3_exact", max_broadcast_rows=max_broadcast_rows)
+    w = F.coalesce(F.col("_w"), F.lit(1))
+    # decimal(12,0) x decimal(25,20) stays within 38 digits at scale 20.
+    weighted_coverage = w.cast("decimal(12,0)") * F.col("pol3_exact").cast("decimal(25,20)")
+    grouped = (filled.where(F.col("pol3_exact").isNotNull())
+               .withColumn("year_group", period_start("year"))
+               .groupBy(*SUMMARY_KEY)
+               .agg(F.sum(weighted_coverage).alias("_cov_sum"),
+                    F.sum(w).alias("_w_sum"),
+                    F.sum(w * F.col("cases_per_million")).alias("_rate_sum"),
+                    F.sum(w * F.col("total_pop")).alias("_pop_sum")))
+    means_row = grouped.select(
+        *SUMMARY_KEY,
+        F.try_divide(F.col("_cov_sum"), F.col("_w_sum").cast("decimal(20,0)"))
+        .cast(EXACT_MEAN).alias("_coverage"),
+        (F.col("_rate_sum") / F.col("_w_sum")).alias("cases_per_million"),
+        (F.col("_pop_sum") / F.col("_w_sum")).alias("total_pop"),
+    )
+    return _summary_columns(means_row)
+
+
 def _with_points(summary: DataFrame, coordinates: DataFrame, max_broadcast_rows: int) -> DataFrame:
     """Summary rows with lat/lon where the row is drawable as a point, else NULL."""
     joined = lookup_join(summary, coordinates.select("country", "lat", "lon"), ["country"],

@@ -1,6 +1,7 @@
 """End-to-end results on the made-up golden panel (see tests/golden.py)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit import jobs
 from tests.golden import write_golden
@@ -91,3 +92,24 @@ def test_entity_lookup_matches_exactly(spark, golden):
     assert jobs.entity_panel_lookup(spark, golden, "Alba").count() == 4
     assert jobs.entity_panel_lookup(spark, golden, "alba").count() == 0
     assert jobs.entity_panel_lookup(spark, golden, "Alba ").count() == 0
+
+
+def test_summary_is_unchanged_by_a_hot_group_of_copies(spark, golden, tmp_path):
+    """Thousands of copies of one coverage row weigh in, but never fan out the join."""
+    from panelkit.plans import panel, periods
+    from panelkit.sources.tables import PanelInputs
+    from tests.oracle import compare
+
+    i = PanelInputs.from_folder(spark, golden)
+    copies = i.coverage.where((F.col("country") == "Alba") & (F.col("year") == 1980))
+    hot = i.coverage.unionByName(
+        copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("_copy"))
+    enriched = panel.enriched_panel(i.cases, i.metadata, panel.population_long(i.population_wide))
+    lean = periods.period_summary_from_panel(enriched, hot)
+    plain = periods.period_summary(panel.imputed_panel(enriched, hot, keep_exact=True))
+    diff = compare(lean.columns, [tuple(r) for r in lean.collect()],
+                   plain.columns, [tuple(r) for r in plain.collect()])
+    assert diff is None, diff
+    alba = lean.where((F.col("country") == "Alba") & (F.col("year_group") == 1980)).first()
+    # 5001 rows of 40 and one filled row: the entity mean is pulled towards 40.
+    assert alba.pol3_immunization_rate < 45
