@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS
-from panelkit.plans.panel import enriched_panel, imputed_panel, population_long
-from panelkit.plans.periods import SUMMARY_COLUMNS, period_summary
+from panelkit.plans.panel import enriched_panel, population_long
+from panelkit.plans.periods import SUMMARY_COLUMNS, period_summary_from_panel
 from panelkit.plans.quality import quarantined_view, route_cases
 from panelkit.plans.rates import group_year_rates
 from panelkit.sources.tables import (CASES_SCHEMA, COVERAGE_SCHEMA, PanelPaths, cases_working,
@@ -152,8 +152,7 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
             seen_cases = stored("cases", STATE_CASES_SCHEMA)
             seen_coverage = stored("coverage", STATE_COVERAGE_SCHEMA)
             enriched = enriched_panel(seen_cases, metadata, population, max_broadcast_rows)
-            fresh = period_summary(imputed_panel(enriched, seen_coverage, max_broadcast_rows,
-                                                 keep_exact=True))
+            fresh = period_summary_from_panel(enriched, seen_coverage, max_broadcast_rows)
             if batch_id > 0:
                 previous = spark.read.parquet(f"{output}/version={batch_id - 1}")
                 fresh = previous.join(touched, ["country"], "left_anti").unionByName(fresh)
