@@ -175,6 +175,12 @@ def period_frames(spark: SparkSession, folder: str) -> DataFrame:
     return periods.period_frames(_summary_from(i), i.coordinates)
 
 
+def period_frames_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The map frames as long rows, one per area or point element, with the frame index."""
+    i = _inputs(spark, folder)
+    return periods.period_frames_long(_summary_from(i), i.coordinates)
+
+
 def first_period_view(spark: SparkSession, folder: str) -> DataFrame:
     """The map's opening view: the earliest period's rows with point coordinates."""
     i = _inputs(spark, folder)

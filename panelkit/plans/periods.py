@@ -18,7 +18,7 @@ from panelkit.functions import (coverage_band, exact, exact_mean, marker_size, p
                                 period_start, round_half_even)
 from panelkit.functions.columns import EXACT_MEAN
 from panelkit.operators.impute import fill_from_means
-from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join, materialized
 from panelkit.operators.ordering import global_position, top_k_per_group
 from panelkit.operators.reshape import nest
 from panelkit.operators.stats import least_squares, pearson
@@ -164,6 +164,44 @@ def period_frames(summary: DataFrame, coordinates: DataFrame,
     return frames.select("year_group", "period_label", index.alias("frame_index"), "areas", "points")
 
 
+FRAMES_LONG_COLUMNS = ["year_group", "period_label", "frame_index", "layer", "country", "code",
+                       "coverage", "category", "lat", "lon", "bubble_size", "cases_rounded"]
+
+
+def period_frames_long(summary: DataFrame, coordinates: DataFrame,
+                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The frames of :func:`period_frames` as long rows: one per layer element.
+
+    Each summary row gives an ``areas`` row (coverage and band) and, when
+    drawable, a ``points`` row (coordinates, marker size, rounded rate);
+    fields of the other layer are NULL. ``country`` and ``code`` order the
+    elements within a layer. Unlike the nested frames, no step gathers a
+    period: the layers come from one pass over the summary (written once to
+    the shared folder), and only the list of periods, bounded by the year
+    span and size-checked, is numbered in one task and broadcast.
+    """
+    layers = materialized(_with_points(summary, coordinates, max_broadcast_rows), "frame_layers")
+    index = (layers.select("year_group").distinct()
+             .select("year_group", F.row_number().over(Window.orderBy("year_group")).cast("int")
+                     .alias("frame_index")))
+    no_double = F.lit(None).cast("double")
+    area = F.struct(F.lit("areas").alias("layer"),
+                    F.col("pol3_immunization_rate").alias("coverage"),
+                    F.col("vaccination_category").alias("category"),
+                    no_double.alias("lat"), no_double.alias("lon"),
+                    no_double.alias("bubble_size"), no_double.alias("cases_rounded"))
+    point = F.when(F.col("lat").isNotNull(), F.struct(
+        F.lit("points").alias("layer"), no_double.alias("coverage"),
+        F.lit(None).cast("string").alias("category"), "lat", "lon", "bubble_size",
+        round_half_even("cases_per_million", 2).alias("cases_rounded")))
+    rows = (layers.select("year_group", "period_label", "country", "code",
+                          F.explode(F.array(area, point)).alias("_e"))
+            .where(F.col("_e").isNotNull())
+            .select("year_group", "period_label", "country", "code", "_e.*"))
+    return lookup_join(rows, index, ["year_group"], max_broadcast_rows=max_broadcast_rows
+                       ).select(*FRAMES_LONG_COLUMNS)
+
+
 def first_period_view(summary: DataFrame, coordinates: DataFrame,
                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Summary rows of the earliest period, with point coordinates where they exist."""

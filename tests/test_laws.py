@@ -52,6 +52,24 @@ def test_frames_hold_every_summary_and_overlay_row(spark, odd):
         assert keys == sorted(keys)
 
 
+def test_long_frames_unnest_the_nested_frames(spark, odd):
+    frames = jobs.period_frames(spark, odd)
+    areas = frames.select("year_group", "period_label", "frame_index", F.inline("areas")).select(
+        "year_group", "period_label", "frame_index", F.lit("areas").alias("layer"), "country", "code",
+        "coverage", "category")
+    points = frames.select("year_group", "period_label", "frame_index", F.inline("points")).select(
+        "year_group", "period_label", "frame_index", F.lit("points").alias("layer"), "country",
+        "lat", "lon", "bubble_size", "cases_rounded")
+    long = jobs.period_frames_long(spark, odd)
+    long_areas = long.where(F.col("layer") == "areas").select(*areas.columns)
+    long_points = long.where(F.col("layer") == "points").select(*points.columns)
+    assert long.where(~F.col("layer").isin("areas", "points")).count() == 0
+    for nested, flat in ((areas, long_areas), (points, long_points)):
+        diff = compare(nested.columns, [tuple(r) for r in nested.collect()],
+                       flat.columns, [tuple(r) for r in flat.collect()])
+        assert diff is None, diff
+
+
 def test_population_long_round_trips(spark, odd):
     wide = spark.read.parquet(PanelPaths.in_folder(odd).population)
     year_cols = [c for c in wide.columns if c.startswith("y") and c[1:].isdigit()]
