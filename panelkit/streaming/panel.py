@@ -130,14 +130,16 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
         batch = batch.withColumn(
             "bucket", F.pmod(F.xxhash64("country"), F.lit(STATE_BUCKETS)).cast("int")).persist()
         try:
-            # Clustering by bucket first writes one file per bucket and batch.
+            # Clustering by bucket writes few files per bucket and batch; the
+            # rebalance lets AQE split a bucket that holds a hot entity over
+            # several tasks instead of sending it all to one.
             (batch.where(F.col("source") == "cases")
              .select("country", "code", "year", "num_cases", "bucket")
-             .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{state}/cases/batch_id={batch_id}"))
             (batch.where(F.col("source") == "coverage")
              .select("country", "code", "year", "pol3", "bucket")
-             .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{state}/coverage/batch_id={batch_id}"))
             touched = batch.select("country").distinct()
             buckets = batch.select("bucket").distinct()
