@@ -76,15 +76,16 @@ def period_summary_from_panel(enriched: DataFrame, coverage: DataFrame,
     """The same rows as ``period_summary(imputed_panel(enriched, coverage))``, built leaner.
 
     Coverage rows are first reduced to one row per (country, year, value)
-    with a count, so copies of a row collapse on the map side before the
-    shuffle, and the count rides along as a weight instead of repeating
+    with a count, in the same shuffle that feeds the join, and the count rides along as a weight instead of repeating
     panel rows: however many copies a key holds, the join emits one row per
     distinct value. Weighted means equal the plain means over the repeated
     rows; the coverage mean is still summed exactly.
     """
     means = country_coverage_means(enriched, coverage)
-    values = (pol3_coverage(coverage).groupBy("country", "year", COVERAGE_VALUE)
-              .agg(F.count(F.lit(1)).alias("_w")))
+    # Clustered by the join key first, the grouping needs no shuffle of its own
+    # and its output already suits the join: the coverage rows move once.
+    values = (pol3_coverage(coverage).repartition("country", "year")
+              .groupBy("country", "year", COVERAGE_VALUE).agg(F.count(F.lit(1)).alias("_w")))
     rows = enriched.where(
         F.col("cases_per_million").isNotNull() & F.col("code").isNotNull()
         & (F.length("code") == MAP_CODE_LENGTH) & F.col("income_group").isNotNull())
