@@ -61,3 +61,15 @@ def test_lookups_beyond_the_bound_shuffle_and_agree(spark, data_dir):
     diff = compare(broadcast.columns, [tuple(r) for r in broadcast.collect()],
                    shuffled.columns, [tuple(r) for r in rows])
     assert diff is None, diff
+
+
+@pytest.mark.parametrize("name", ["validate_inputs", "conflicting_key_report", "group_year_rates"])
+def test_rows_are_reduced_before_every_shuffle(spark, data_dir, name):
+    # A group of identical rows, or one hot key, must shrink on the map side:
+    # every shuffle here is fed by a partial aggregation, never by raw rows.
+    lines = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).splitlines()
+    shuffles = [i for i, line in enumerate(lines)
+                if "Exchange hashpartitioning" in line or "Exchange SinglePartition" in line]
+    assert shuffles
+    for i in shuffles:
+        assert "HashAggregate" in lines[i + 1], f"{name}: {lines[i].strip()} is fed by {lines[i + 1].strip()}"
