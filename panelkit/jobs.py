@@ -345,7 +345,7 @@ def streaming_group_year_rates(spark: SparkSession, folder: str, run: str | None
     run = run or new_run_folder(spark, "streaming_group_year_rates")
     streaming.stream_group_year_rates(spark, PanelPaths.in_folder(folder), f"{run}/output",
                                       f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/output")
+    return streaming.latest_version(spark, f"{run}/output")
 
 
 def streaming_quarantine_cases(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:

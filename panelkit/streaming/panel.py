@@ -7,7 +7,8 @@ replayed micro-batch) neither loses nor repeats rows:
 * the enriched panel is appended through the file sink, whose commit log
   makes every micro-batch visible exactly once;
 * group rates are a stateful streaming aggregation whose running totals
-  live in the checkpoint's state store; each batch rewrites the small result;
+  live in the checkpoint's state store; each batch writes the small result
+  as a new version;
 * quarantine routing and the period summary use ``foreachBatch`` and write
   one folder per batch id, so a replayed batch overwrites its own output.
 """
@@ -52,17 +53,20 @@ def stream_enriched_panel(spark: SparkSession, paths: PanelPaths, output: str, c
 def stream_group_year_rates(spark: SparkSession, paths: PanelPaths, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
                             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
-    """Keep ``output`` equal to the income group and year rates of all rows seen so far.
+    """Keep ``output`` current with the income group and year rates of all rows seen so far.
 
-    The running sums and counts are streaming aggregation state; after each
-    batch the complete (small, groups x years) result replaces ``output``.
+    The running sums and counts are streaming aggregation state. After each
+    batch the complete (small, groups x years) result is written whole as
+    version ``output/version=<batch_id>``; readers take the newest version
+    (:func:`latest_version`), so they never see a table being rewritten. A
+    replayed batch rewrites its own version from the same state.
     """
     cases = cases_working(stream_table(spark, paths.cases, CASES_SCHEMA, max_files_per_trigger))
     metadata, population = _static_lookups(spark, paths)
     rates = group_year_rates(enriched_panel(cases, metadata, population, max_broadcast_rows))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/version={batch_id}")
 
     _run_to_end(rates.writeStream.outputMode("complete").foreachBatch(write)
                 .option("checkpointLocation", checkpoint))
