@@ -125,6 +125,12 @@ def period_group_rates(spark: SparkSession, folder: str) -> DataFrame:
     return rates.period_group_rates(_enriched(spark, folder))
 
 
+def group_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per income group and year: entity-years with Pol3 coverage, their mean, lowest and highest."""
+    i = _inputs(spark, folder)
+    return rates.group_year_coverage(i.coverage, i.metadata)
+
+
 def approx_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per income group and year: approximate median and 90th percentile of entity rates."""
     return rates.approx_rate_percentiles(_enriched(spark, folder))

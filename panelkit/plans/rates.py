@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import period_label, period_start
 from panelkit.operators.aggregate import pooled_rates
+from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 
 # Relative standard deviation of the HyperLogLog++ sketch behind approximate
 # distinct counts; 1% keeps estimates well inside a 5% error budget.
@@ -62,3 +63,26 @@ def approx_distinct_entities(enriched: DataFrame, rsd: float = DISTINCT_RSD) ->
     rows = enriched.where(F.col("income_group").isNotNull())
     return rows.groupBy("income_group", "year").agg(
         F.approx_count_distinct("country", rsd).cast("double").alias("approx_entities"))
+
+
+def group_year_coverage(coverage: DataFrame, metadata: DataFrame,
+                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per income group and year: observed Pol3 coverage of the group's entities.
+
+    The coverage counterpart of :func:`group_year_rates`: coverage rows with a
+    value take their income group from the metadata by exact code (a
+    size-checked lookup, so the coverage rows are not shuffled for it) and
+    rows without a group are left out. ``entity_years`` counts the rows
+    (repeats included); ``mean_coverage`` is their unweighted mean, next to
+    the lowest and highest value. Nothing is gap-filled, and values above
+    100 count as reported, as they do in the panel.
+    """
+    rows = lookup_join(coverage.where(F.col("pol3").isNotNull()).select("code", "year", "pol3"),
+                       metadata.select("code", "income_group"), ["code"],
+                       max_broadcast_rows=max_broadcast_rows)
+    return rows.where(F.col("income_group").isNotNull()).groupBy("income_group", "year").agg(
+        F.count(F.lit(1)).cast("long").alias("entity_years"),
+        F.avg("pol3").alias("mean_coverage"),
+        F.min("pol3").alias("min_coverage"),
+        F.max("pol3").alias("max_coverage"),
+    )

@@ -7,7 +7,7 @@ from panelkit import jobs
 PLAN_JOBS = ["enriched_panel", "group_year_rates", "imputed_panel", "stacked_series",
              "period_summary", "geo_overlay", "period_frames", "top_burden_per_period",
              "validate_inputs", "unmatched_keys_report", "antigen_band_summary",
-             "period_frames_long"]
+             "period_frames_long", "group_year_coverage"]
 
 
 def plan_text(df) -> str:
