@@ -204,7 +204,14 @@ def period_frames_long(summary: DataFrame, coordinates: DataFrame,
 
 def first_period_view(summary: DataFrame, coordinates: DataFrame,
                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Summary rows of the earliest period, with point coordinates where they exist."""
+    """Summary rows of the earliest period, with point coordinates where they exist.
+
+    The summary is written once to the shared folder; the earliest period
+    and its rows are then read from that (much smaller) table, so the inputs
+    behind the summary are read once rather than once for the period and
+    again for its rows.
+    """
+    summary = materialized(summary, "period_summary")
     first = summary.select(F.min("year_group")).scalar()
     rows = summary.where(F.col("year_group") == first)
     return _with_points(rows, coordinates, max_broadcast_rows)
