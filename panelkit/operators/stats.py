@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _moments(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+def _moments(df: DataFrame, keys: Sequence[str], x: str, y: str,
+             extra: dict[str, Column] | None = None) -> DataFrame:
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     return pairs.groupBy(*keys).agg(
+        *[agg.alias(name) for name, agg in (extra or {}).items()],
         F.count(F.lit(1)).alias("n"),
         F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
         F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"),
@@ -37,14 +39,17 @@ def pearson(df: DataFrame, keys: Sequence[str], x: str, y: str, min_rows: int =
     return m.select(*keys, F.col("n").cast("long").alias("n"), r.alias("pearson_r"))
 
 
-def least_squares(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+def least_squares(df: DataFrame, keys: Sequence[str], x: str, y: str,
+                  extra: dict[str, Column] | None = None) -> DataFrame:
     """Per group with at least 2 rows and non-constant x: ``n, slope, intercept, r2``.
 
     The line minimises the squared residuals of y - (intercept + slope * x).
     ``r2`` = 1 - SS_res / SS_tot, which for this line equals
     cov(x, y)^2 / (var(x) var(y)); it is NULL when y is constant.
+    ``extra`` names further aggregates over the same rows (those with x and
+    y), computed in the same grouping and returned after ``r2``.
     """
-    m = _moments(df, keys, x, y).where((F.col("n") >= 2) & ~F.col("_x_const"))
+    m = _moments(df, keys, x, y, extra).where((F.col("n") >= 2) & ~F.col("_x_const"))
     slope = F.try_divide(F.col("_cxy"), F.col("_vx"))
     r2 = F.when(~F.col("_y_const"), F.try_divide(F.col("_cxy") * F.col("_cxy"), F.col("_vx") * F.col("_vy")))
     return m.select(
@@ -53,4 +58,5 @@ def least_squares(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFra
         slope.alias("slope"),
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         r2.alias("r2"),
+        *(extra or {}),
     )

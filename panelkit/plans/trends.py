@@ -19,11 +19,11 @@ def coverage_trend(coverage: DataFrame) -> DataFrame:
     """
     rows = coverage.where(F.col("pol3").isNotNull()).select(
         "country", F.col("year").cast("double").alias("year"), "pol3")
-    fit = least_squares(rows, ["country"], "year", "pol3")
-    span = rows.groupBy("country").agg(F.min("year").cast("int").alias("first_year"),
-                                       F.max("year").cast("int").alias("last_year"))
-    return fit.join(span, ["country"]).select(
-        "country", "n", "first_year", "last_year", "slope", "intercept", "r2")
+    # The year span rides in the fit's own grouping: one pass, one shuffle.
+    fit = least_squares(rows, ["country"], "year", "pol3",
+                        extra={"first_year": F.min("year").cast("int"),
+                               "last_year": F.max("year").cast("int")})
+    return fit.select("country", "n", "first_year", "last_year", "slope", "intercept", "r2")
 
 
 def panel_gap_report(cases: DataFrame, coverage: DataFrame) -> DataFrame:
