@@ -30,12 +30,19 @@ def antigen_band_summary(coverage: DataFrame, code_length: int = 3) -> DataFrame
     for each antigen only rows with a value; the band uses the unrounded mean,
     summed exactly as decimals so that it does not depend on row order.
     """
-    rows = coverage.where(F.col("code").isNotNull() & (F.length("code") == code_length))
-    long = coverage_long(rows).where(F.col("coverage").isNotNull())
-    agg = (long.withColumn("year_group", period_start("year"))
-           .groupBy("country", "code", "year_group", "antigen")
-           .agg(exact_mean(exact("coverage")).alias("_mean"),
-                F.count(F.lit(1)).cast("long").alias("rows")))
-    return agg.select("country", "code", "year_group", period_label("year_group").alias("period_label"),
-                      "antigen", F.col("_mean").cast("double").alias("coverage"), "rows",
-                      coverage_band("_mean").alias("category"))
+    rows = (coverage.where(F.col("code").isNotNull() & (F.length("code") == code_length))
+            .withColumn("year_group", period_start("year")))
+    # All five antigens are aggregated in one wide grouping, then turned into
+    # rows: each (entity, code, period) key crosses the shuffle once, not
+    # once per antigen.
+    per_antigen = [F.struct(F.lit(name).alias("antigen"),
+                            exact_mean(exact(col)).alias("_mean"),
+                            F.count(col).cast("long").alias("rows")).alias(f"_{col}")
+                   for col, name in ANTIGEN_COLUMNS]
+    wide = rows.groupBy("country", "code", "year_group").agg(*per_antigen)
+    long = wide.select("country", "code", "year_group",
+                       F.inline(F.array(*[f"_{col}" for col, _ in ANTIGEN_COLUMNS])))
+    return long.where(F.col("rows") > 0).select(
+        "country", "code", "year_group", period_label("year_group").alias("period_label"),
+        "antigen", F.col("_mean").cast("double").alias("coverage"), "rows",
+        coverage_band("_mean").alias("category"))
