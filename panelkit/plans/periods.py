@@ -22,7 +22,7 @@ from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join, materi
 from panelkit.operators.ordering import global_position, top_k_per_group
 from panelkit.operators.reshape import nest
 from panelkit.operators.stats import least_squares, pearson
-from panelkit.plans.panel import COVERAGE_VALUE, country_coverage_means, pol3_coverage
+from panelkit.plans.panel import COVERAGE_VALUE, pol3_coverage
 from panelkit.plans.rates import QUANTILE_ACCURACY
 
 SUMMARY_KEY = ["country", "code", "year_group", "income_group"]
@@ -82,16 +82,27 @@ def period_summary_from_panel(enriched: DataFrame, coverage: DataFrame,
     distinct value. Weighted means equal the plain means over the repeated
     rows; the coverage mean is still summed exactly.
     """
-    means = country_coverage_means(enriched, coverage)
     values = (pol3_coverage(coverage).groupBy("country", "year", COVERAGE_VALUE)
               .agg(F.count(F.lit(1)).alias("_w")))
-    rows = enriched.where(
+    # The pairing of every panel row is written once, with only the columns
+    # used here: the entity means (over all rows) and the summary (over the
+    # map rows) both read it, so the inputs are scanned and shuffled once.
+    paired = materialized(
+        enriched.select("country", "code", "year", "income_group", "cases_per_million", "total_pop")
+        .join(values.hint("shuffle_merge"), ["country", "year"], "left"), "summary_pairing")
+    w = F.coalesce(F.col("_w"), F.lit(1))
+    sums = paired.where(F.col(COVERAGE_VALUE).isNotNull()).groupBy("country").agg(
+        # decimal(12,0) x decimal(20,12) is exact; the sum keeps 26 integer digits.
+        F.sum(w.cast("decimal(12,0)") * exact(COVERAGE_VALUE)).alias("_sum"),
+        F.sum(w).alias("_cnt"))
+    means = sums.select("country", F.try_divide(F.col("_sum").cast("decimal(30,12)"),
+                                                F.col("_cnt").cast("decimal(20,0)"))
+                        .cast(EXACT_MEAN).alias("_country_mean"))
+    rows = paired.where(
         F.col("cases_per_million").isNotNull() & F.col("code").isNotNull()
         & (F.length("code") == MAP_CODE_LENGTH) & F.col("income_group").isNotNull())
-    paired = rows.join(values.hint("shuffle_merge"), ["country", "year"], "left")
-    filled = fill_from_means(paired, means, ["country"], COVERAGE_VALUE, "_country_mean",
+    filled = fill_from_means(rows, means, ["country"], COVERAGE_VALUE, "_country_mean",
                              exact_col="pol3_exact", max_broadcast_rows=max_broadcast_rows)
-    w = F.coalesce(F.col("_w"), F.lit(1))
     # decimal(12,0) x decimal(25,20) stays within 38 digits at scale 20.
     weighted_coverage = w.cast("decimal(12,0)") * F.col("pol3_exact").cast("decimal(25,20)")
     grouped = (filled.where(F.col("pol3_exact").isNotNull())
