@@ -47,20 +47,6 @@ def pairing_weights(left: DataFrame, right: DataFrame, keys: Sequence[str], valu
     )
 
 
-def paired_group_means(weights: DataFrame, by: Sequence[str], mean_col: str) -> DataFrame:
-    """Mean of the paired values per group from :func:`pairing_weights` output.
-
-    Equals the plain mean over the rows of the joined table: repeated left
-    rows weigh each right value again. Groups with no value are left out.
-    The mean is an exact decimal (see ``EXACT_MEAN``): sums are exact, and
-    the single division keeps 20 decimals. The grouping is partial on the
-    map side, so each task ships one row per group.
-    """
-    agg = weights.groupBy(*by).agg(F.sum("_s").alias("_sum"), F.sum("_c").alias("_cnt"))
-    mean = F.try_divide(F.col("_sum").cast("decimal(30,12)"), F.col("_cnt").cast("decimal(20,0)"))
-    return agg.where(F.col("_cnt") > 0).select(*by, mean.cast(EXACT_MEAN).alias(mean_col))
-
-
 def fill_from_means(df: DataFrame, means: DataFrame, by: Sequence[str], column: str,
                     mean_col: str, exact_col: str | None = None,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import per_million
+from panelkit.functions import exact, per_million
 from panelkit.functions.columns import EXACT_MEAN
-from panelkit.operators.impute import fill_from_means, paired_group_means, pairing_weights
-from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from panelkit.operators.impute import fill_from_means, pairing_weights
+from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join, materialized
 from panelkit.operators.reshape import unpivot_years
 
 ENRICHED_COLUMNS = ["country", "code", "year", "num_cases", "region", "income_group",
@@ -61,18 +61,6 @@ def pol3_coverage(coverage: DataFrame) -> DataFrame:
     return coverage.select("country", "year", F.col("pol3").alias(COVERAGE_VALUE))
 
 
-def country_coverage_means(enriched: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Per country, the mean coverage over the rows of the panel-coverage pairing.
-
-    Coverage years without a case row do not count; case rows without cases
-    or population do, and repeated rows on either side weigh again. Built
-    from one-row-per-key aggregates of both sides, never from the pairing.
-    """
-    weights = pairing_weights(enriched.select("country", "year"), pol3_coverage(coverage),
-                              ["country", "year"], COVERAGE_VALUE)
-    return paired_group_means(weights, ["country"], "_country_mean")
-
-
 def imputed_panel(enriched: DataFrame, coverage: DataFrame,
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                   keep_exact: bool = False) -> DataFrame:
@@ -81,16 +69,24 @@ def imputed_panel(enriched: DataFrame, coverage: DataFrame,
     Each panel row pairs with every coverage row of its (country, year), so
     repeated coverage keys repeat it; an unmatched row is kept once with a
     NULL rate. NULL rates then take the country's mean over the paired rows;
-    a country with no rate keeps its NULLs. Building the means runs a small
-    job (they are written to the shared folder and size-checked). With
+    a country with no rate keeps its NULLs. The pairing and the means are
+    written to the shared folder (the means are also size-checked). With
     ``keep_exact`` the result also carries ``pol3_exact``, the same coverage
     as an exact decimal, which :func:`panelkit.plans.periods.period_summary`
     averages without rounding drift.
     """
-    means = country_coverage_means(enriched, coverage)
     # Both sides grow with the data: plan a shuffle join even when a file-size
-    # estimate would call the coverage side small.
-    paired = enriched.join(pol3_coverage(coverage).hint("shuffle_merge"), ["country", "year"], "left")
+    # estimate would call the coverage side small. The pairing is written
+    # once; the entity means and the filled rows both read it, so the inputs
+    # are scanned and shuffled once.
+    paired = materialized(
+        enriched.join(pol3_coverage(coverage).hint("shuffle_merge"), ["country", "year"], "left"),
+        "imputed_pairing")
+    sums = paired.where(F.col(COVERAGE_VALUE).isNotNull()).groupBy("country").agg(
+        F.sum(exact(COVERAGE_VALUE)).alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
+    means = sums.select("country", F.try_divide(F.col("_sum").cast("decimal(30,12)"),
+                                                F.col("_cnt").cast("decimal(20,0)"))
+                        .cast(EXACT_MEAN).alias("_country_mean"))
     filled = fill_from_means(paired, means, ["country"], COVERAGE_VALUE, "_country_mean",
                              exact_col=COVERAGE_EXACT if keep_exact else None,
                              max_broadcast_rows=max_broadcast_rows)
