@@ -1,8 +1,7 @@
 """Lookup joins with a checked broadcast.
 
-A side is broadcast only after a bounded count proves it has at most
-``max_rows`` rows; ``limit(max_rows + 1).count()`` stops reading as soon as
-the bound is exceeded. Beyond the bound the join is left to the planner: a
+A side is broadcast only after a count proves it has at most ``max_rows``
+rows. Beyond the bound the join is left to the planner: a
 shuffle (sort-merge) join whose skewed partitions AQE splits at run time.
 """
 
@@ -22,8 +21,8 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than needed."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows. Each task sends on one number."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -33,27 +32,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def materialized(df: DataFrame, label: str = "table", required: bool = False) -> DataFrame:
+def materialized(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return the written copy.
 
     Used for derived tables that are read more than once (a size check and
     a join) or whose row tags must stay fixed: readers then see the same
     written rows instead of recomputing them, and an executor loss no longer
     replays their lineage. One job computes and writes the rows; a plain
-    ``checkpoint()`` would compute them a second time to save them. Without
-    a shared folder (``spark.checkpoint.dir``) the plan is returned unchanged,
-    unless ``required`` (the rows must be written once, as when they carry
-    tags that a recomputation could change), which raises instead.
+    ``checkpoint()`` would compute them a second time to save them. Raises
+    where no shared folder (``spark.checkpoint.dir``) is set.
     """
-    spark = df.sparkSession
-    try:
-        folder = new_run_folder(spark, f"written/{label}")
-    except RuntimeError:
-        if required:
-            raise
-        return df
+    folder = new_run_folder(df.sparkSession, f"written/{label}")
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left",
