@@ -1,0 +1,48 @@
+"""Connected components of a graph held in a DataFrame of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelkit.operators.joins import materialized
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of the edges (``a``, ``b``) with the smallest node it reaches.
+
+    Returns one row (``node``, ``component``) per node. Each step points the
+    neighbours of a node at the smallest node among them, first the larger and
+    then the smaller neighbours; the number of steps grows with the logarithm
+    of the longest path. All steps are groupings and joins, so a node with very
+    many neighbours is never gathered in one task. Each step's edges are
+    written to the shared folder, which cuts the lineage.
+    """
+    links = materialized(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct(), "links")
+    before = None
+    while True:
+        links = materialized(_small_star(_large_star(links)), "links")
+        # A step that changes nothing leaves the same set of edges, and so the same digest.
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
+                        F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours at the smallest of the node and its neighbours."""
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    return both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours at the smallest of them."""
+    low = links.groupBy("a").agg(F.min("b").alias("low"))
+    moved = links.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(low.select("a", F.col("low").alias("b"))).distinct()
