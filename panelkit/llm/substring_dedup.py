@@ -14,6 +14,7 @@ from panelkit.llm.text import mix, text_bytes, window_hashes, word_hashes
 
 WINDOW = 35
 PERIOD = 21
+_FIRST, _COPY = 2**31 - 2, 2**31 - 1  # marks in place of positions
 # Difference covers: every distance modulo the period is the difference of two members.
 COVERS = {7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (1, 5, 11, 24, 25, 27)}
 
@@ -30,9 +31,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     modulo ``period``. Wherever two equal windows start, one shift below
     ``period`` brings both to positions of the cover, so they share an anchor
     of ``window - period + 1`` words. Only anchors found twice are extended: the
-    full windows around them are hashed (128 bits) and counted. Equal hashes of
+    full windows around them are hashed (96 bits) and counted. Equal hashes of
     one Arrow batch are settled in the task and send one row on, so a passage
-    in very many documents does not gather in one task.
+    in very many documents does not gather in one task. Of exact copies, which
+    lose all their windows, only the first sends its windows to the others.
 
     Returns ``id_col``, ``text`` (kept words joined by one space), ``n_words``
     and ``n_removed``, one row per input row; other input columns are left out.
@@ -45,20 +47,30 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     id_type = docs.schema[id_col].dataType.simpleString()
     found = f"id {id_type}, place long, h1 long, h2 long, known boolean"
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    anchors = _repeated(texts.mapInArrow(_anchor_rows(anchor, period), found))
-    near = _by_document(anchors)
-    texts = texts.withColumn("crc", F.crc32("text"))
+    texts = texts.withColumn("tag", F.crc32("text").bitwiseAND(0xFFFF))
+    anchors = _repeated(texts.select("id", "text").mapInArrow(_anchor_rows(anchor, period), found))
+    copies = _copies(texts)
 
     def with_places(places: DataFrame, how: str) -> DataFrame:
-        same = texts["id"].eqNullSafe(places["of"]) & (texts["crc"] == places["of_crc"])
+        places = _by_document(places.union(copies))
+        same = texts["id"].eqNullSafe(places["of"]) & (texts["tag"] == places["of_tag"])
         return texts.join(places, same, how).select("id", "text", "places")
 
-    windows = _repeated(with_places(near, "inner").mapInArrow(_window_rows(window, anchor), found))
-    return (with_places(_by_document(windows), "left")
+    windows = _repeated(with_places(anchors, "inner").mapInArrow(_window_rows(window, anchor), found))
+    return (with_places(windows, "left")
             .mapInArrow(_without_windows(window), f"id {id_type}, text string, n_words long, n_removed long")
             .withColumnRenamed("id", id_col))
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """A mark for each text that occurs more than once: ``_FIRST`` for one of them, else ``_COPY``."""
+    digests = texts.select("id", "tag", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"))
+    groups = (digests.groupBy("digest").agg(F.min(F.struct("id", "tag")).alias("first"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1"))
+    mark = F.when(F.struct("id", "tag").eqNullSafe(F.col("first")), _FIRST).otherwise(_COPY)
+    return digests.join(groups, "digest").select("id", (F.shiftleft("tag", 32) + mark).alias("place"))
+
+
 def _repeated(rows: DataFrame) -> DataFrame:
     """The rows whose hash another row has too, or that their own batch has settled."""
     same = Window.partitionBy("h1", "h2")
@@ -66,18 +78,18 @@ def _repeated(rows: DataFrame) -> DataFrame:
 
 
 def _by_document(rows: DataFrame) -> DataFrame:
-    """Positions gathered per document; ``place`` holds the text's CRC above 32 bits of position."""
-    crc = F.shiftrightunsigned("place", 32)
-    return (rows.groupBy(F.col("id").alias("of"), crc.alias("of_crc"))
+    """Positions gathered per document; ``place`` holds the text's tag above 32 bits of position."""
+    return (rows.groupBy(F.col("id").alias("of"), F.shiftright("place", 32).alias("of_tag"))
             .agg(F.collect_list(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("places")))
 
 
 def _settle(batch: pa.RecordBatch, rows: list[np.ndarray], places: list[np.ndarray],
-            h1: list[np.ndarray], h2: list[np.ndarray]) -> pa.RecordBatch:
+            h1: list[np.ndarray], h2: list[np.ndarray], sure: list[np.ndarray] = ()) -> pa.RecordBatch:
     """Rows for the hashes of a batch: one of each stays open, the others are known to repeat.
 
-    A known row needs no partner, so it gets a hash of its own, which spreads
-    the rows of a frequent passage over all partitions.
+    ``sure`` rows are known to repeat from the start. A known row needs no partner, so
+    the others get one of 65,536 short hashes, which spreads the rows of a frequent
+    passage over all partitions.
     """
     row, place, first, second = (np.concatenate(x) if x else np.empty(0, np.uint64)
                                  for x in (rows, places, h1, h2))
@@ -88,9 +100,9 @@ def _settle(batch: pa.RecordBatch, rows: list[np.ndarray], places: list[np.ndarr
     repeat[:-1] |= same[1:]
     known, later = np.zeros(len(order), bool), np.zeros(len(order), bool)
     known[order], later[order] = repeat, same
-    own = mix(place[later].astype(np.uint64) + mix(first[later] + row[later].astype(np.uint64)))
-    first, second = first.copy(), second.copy()
-    first[later], second[later] = own, mix(own)
+    known |= np.concatenate(sure) if sure else False
+    first[later] = mix(place[later].astype(np.uint64) + mix(first[later] + row[later].astype(np.uint64))) >> np.uint64(48)
+    second[later] = 0
     return pa.RecordBatch.from_arrays(
         [batch["id"].take(pa.array(row.astype(np.int32))), pa.array(place.astype(np.int64)),
          pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(known)],
@@ -98,7 +110,7 @@ def _settle(batch: pa.RecordBatch, rows: list[np.ndarray], places: list[np.ndarr
 
 
 def _places(text: bytes, positions: np.ndarray) -> np.ndarray:
-    return (np.uint64(zlib.crc32(text) << 32) | positions.astype(np.uint64)).view(np.int64)
+    return (np.uint64((zlib.crc32(text) & 0xFFFF) << 32) | positions.astype(np.uint64)).view(np.int64)
 
 
 def _anchor_rows(anchor: int, period: int):
@@ -122,17 +134,19 @@ def _anchor_rows(anchor: int, period: int):
 def _window_rows(window: int, anchor: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = ([], [], [], [])
+            out = ([], [], [], [], [])
             for row, (text, near) in enumerate(zip(text_bytes(batch["text"]), batch["places"])):
-                words = word_hashes(text.split())
                 near = near.values.to_numpy()
+                if _COPY in near:
+                    continue
+                words, first = word_hashes(text.split()), _FIRST in near
                 # The windows that hold the anchor at p start from p + anchor - window to p.
-                at = np.flatnonzero(_covered(near + anchor - window, window - anchor + 1,
-                                             len(words) - window + 1))
+                at = np.flatnonzero(_covered(near + anchor - window, window - anchor + 1, len(words) - window + 1) | first)
                 if len(at):
                     for column, values in zip(out, (np.full(len(at), row), _places(text, at),
                                                     window_hashes(words, window)[at],
-                                                    window_hashes(words, window, seed=1)[at])):
+                                                    window_hashes(words, window, seed=1)[at] >> np.uint64(32),
+                                                    np.full(len(at), first))):
                         column.append(values)
             yield _settle(batch, *out)
     return rows
@@ -155,7 +169,9 @@ def _without_windows(window: int):
                 removed = 0
                 before.append(len(words))
                 if starts.is_valid:
-                    out = _covered(starts.values.to_numpy(), window, len(words))
+                    starts = starts.values.to_numpy()
+                    whole = len(words) >= window and max(starts) >= _FIRST
+                    out = _covered(starts, window, len(words)) | whole
                     removed = int(out.sum())
                     words = [w for w, x in zip(words, out.tolist()) if not x]
                 texts.append(b" ".join(words))
