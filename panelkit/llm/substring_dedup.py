@@ -47,14 +47,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     id_type = docs.schema[id_col].dataType.simpleString()
     found = f"id {id_type}, place long, h1 long, h2 long, known boolean"
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("tag", F.crc32("text").bitwiseAND(0xFFFF))
-    anchors = _repeated(texts.select("id", "text").mapInArrow(_anchor_rows(anchor, period), found))
+    anchors = _repeated(texts.mapInArrow(_anchor_rows(anchor, period), found))
     copies = _copies(texts)
+    # Both joins below ask for this; with the condition spelled out, they share one exchange.
+    packed = texts.mapInArrow(_packed, f"id {id_type}, tag long, text binary").where("tag IS NOT NULL")
 
     def with_places(places: DataFrame, how: str) -> DataFrame:
         places = _by_document(places.union(copies))
-        same = texts["id"].eqNullSafe(places["of"]) & (texts["tag"] == places["of_tag"])
-        return texts.join(places, same, how).select("id", "text", "places")
+        same = packed["id"].eqNullSafe(places["of"]) & (packed["tag"] == places["of_tag"])
+        return packed.join(places, same, how).select("id", "text", "places")
 
     windows = _repeated(with_places(anchors, "inner").mapInArrow(_window_rows(window, anchor), found))
     return (with_places(windows, "left")
@@ -62,9 +63,18 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .withColumnRenamed("id", id_col))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for the exchange, about half of what the exchange would make of them."""
+    for batch in batches:
+        texts = text_bytes(batch["text"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], pa.array([zlib.crc32(t) & 0xFFFF for t in texts], pa.int64()),
+             pa.array([zlib.compress(t, 1) for t in texts], pa.binary())], ["id", "tag", "text"])
+
+
 def _copies(texts: DataFrame) -> DataFrame:
     """A mark for each text that occurs more than once: ``_FIRST`` for one of them, else ``_COPY``."""
-    digests = texts.select("id", "tag", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"))
+    digests = texts.select("id", F.crc32("text").bitwiseAND(0xFFFF).alias("tag"), F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"))
     groups = (digests.groupBy("digest").agg(F.min(F.struct("id", "tag")).alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1"))
     mark = F.when(F.struct("id", "tag").eqNullSafe(F.col("first")), _FIRST).otherwise(_COPY)
@@ -135,10 +145,11 @@ def _window_rows(window: int, anchor: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = ([], [], [], [], [])
-            for row, (text, near) in enumerate(zip(text_bytes(batch["text"]), batch["places"])):
+            for row, (text, near) in enumerate(zip(batch["text"].to_pylist(), batch["places"])):
                 near = near.values.to_numpy()
                 if _COPY in near:
                     continue
+                text = zlib.decompress(text)
                 words, first = word_hashes(text.split()), _FIRST in near
                 # The windows that hold the anchor at p start from p + anchor - window to p.
                 at = np.flatnonzero(_covered(near + anchor - window, window - anchor + 1, len(words) - window + 1) | first)
@@ -164,8 +175,8 @@ def _without_windows(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, gone = [], [], []
-            for text, starts in zip(text_bytes(batch["text"]), batch["places"]):
-                words = text.split()
+            for text, starts in zip(batch["text"].to_pylist(), batch["places"]):
+                words = zlib.decompress(text).split()
                 removed = 0
                 before.append(len(words))
                 if starts.is_valid:
