@@ -264,15 +264,15 @@ def case_series_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_cases(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Split raw case rows into clean and quarantined tables; return the quarantined rows.
 
-    One pass writes both tables as the ``route=clean`` and
-    ``route=quarantine`` folders of ``output``, replacing earlier output.
+    The clean rows go to the folder ``clean`` of ``output``, with the input's columns, and the
+    others to ``quarantine``, with their reason. Earlier output is replaced.
     """
     output = output or new_run_folder(spark, "quarantine_cases")
     routed = quality.route_cases(_raw(spark, PanelPaths.in_folder(folder).cases))
-    route = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    export_partitioned(routed.withColumn("route", route), output, ["route"])
-    written = spark.read.parquet(output)
-    return quality.quarantined_view(written.where(F.col("route") == "quarantine"))
+    clean, bad = F.col("reason").isNull(), F.col("reason").isNotNull()
+    routed.where(clean).drop("reason").write.mode("overwrite").parquet(f"{output}/clean")
+    routed.where(bad).write.mode("overwrite").parquet(f"{output}/quarantine")
+    return quality.quarantined_view(spark.read.schema(routed.schema).parquet(f"{output}/quarantine"))
 
 
 # Publishing ------------------------------------------------------------------

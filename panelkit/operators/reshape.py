@@ -88,20 +88,19 @@ def pivot_unique(df: DataFrame, index: Sequence[str], column: str, value: str,
 
 
 def dense_grid(df: DataFrame, time: str, group: str, value: str, fill: float = 0.0,
-               filled_col: str = "filled", groups: Sequence | None = None) -> DataFrame:
+               filled_col: str = "filled") -> DataFrame:
     """Every observed ``time`` for every observed ``group``, absent cells filled.
 
-    The grid is built by exploding the (bounded) list of groups onto the
-    distinct times, then left-joining the observed cells, so no cartesian
-    product is planned. ``filled_col`` marks cells that were absent or NULL.
+    The short list of times (years) is exploded onto the distinct groups, of
+    which there may be any number, and the observed cells are joined on. No
+    cartesian product is planned. ``filled_col`` marks cells that were absent or NULL.
     """
-    if groups is None:
-        groups = distinct_headings(df, group)
-    if not groups:
+    times = distinct_headings(df, time)
+    if not times:
         return df.select(time, group, F.lit(fill).alias(value),
                          F.lit(True).alias(filled_col)).limit(0)
-    grid = (df.select(time).distinct()
-            .select(time, F.explode(F.array(*[F.lit(g) for g in groups])).alias(group)))
+    grid = (df.where(F.col(group).isNotNull()).select(group).distinct()
+            .select(F.explode(F.array(*[F.lit(t) for t in times])).alias(time), group))
     cells = df.select(time, group, F.col(value).alias("_observed"))
     dense = grid.join(cells, [time, group], "left")
     return dense.select(

@@ -103,8 +103,8 @@ def period_summary_from_panel(enriched: DataFrame, coverage: DataFrame,
         & (F.length("code") == MAP_CODE_LENGTH) & F.col("income_group").isNotNull())
     filled = fill_from_means(rows, means, ["country"], COVERAGE_VALUE, "_country_mean",
                              exact_col="pol3_exact", max_broadcast_rows=max_broadcast_rows)
-    # decimal(12,0) x decimal(25,20) stays within 38 digits at scale 20.
-    weighted_coverage = w.cast("decimal(12,0)") * F.col("pol3_exact").cast("decimal(25,20)")
+    # decimal(9,0) x decimal(28,20) is exact in 38 digits and holds every value that EXACT_VALUE does.
+    weighted_coverage = w.cast("decimal(9,0)") * F.col("pol3_exact").cast("decimal(28,20)")
     grouped = (filled.where(F.col("pol3_exact").isNotNull())
                .withColumn("year_group", period_start("year"))
                .groupBy(*SUMMARY_KEY)
@@ -159,9 +159,12 @@ def period_frames(summary: DataFrame, coordinates: DataFrame,
     are sorted by country, then code. Each frame holds a whole period, so
     frame size grows with the number of entities per period.
     """
-    layers = _with_points(summary, coordinates, max_broadcast_rows)
+    layers = materialized(_with_points(summary, coordinates, max_broadcast_rows), "frame_layers")
     order = ["country", "code", "income_group"]
-    frames = layers.groupBy("year_group", "period_label").agg(
+    # Periods are numbered before they are packed: numbering them afterwards would
+    # send every packed frame through one task.
+    numbered = lookup_join(layers, _frame_index(layers), ["year_group"], max_broadcast_rows=max_broadcast_rows)
+    frames = numbered.groupBy("year_group", "period_label", "frame_index").agg(
         nest("areas",
              {"code": "code", "country": "country", "coverage": "pol3_immunization_rate",
               "category": "vaccination_category"}, sort_by=order),
@@ -170,9 +173,13 @@ def period_frames(summary: DataFrame, coordinates: DataFrame,
               "cases_rounded": round_half_even("cases_per_million", 2)},
              sort_by=order, when=F.col("lat").isNotNull()),
     )
-    # One row per period here, so a global window over them is small.
-    index = F.row_number().over(Window.orderBy("year_group")).cast("int")
-    return frames.select("year_group", "period_label", index.alias("frame_index"), "areas", "points")
+    return frames.select("year_group", "period_label", "frame_index", "areas", "points")
+
+
+def _frame_index(layers: DataFrame) -> DataFrame:
+    """Periods with their ``frame_index``. A row per period, so one task can number them."""
+    index = F.row_number().over(Window.orderBy("year_group")).cast("int").alias("frame_index")
+    return layers.select("year_group").distinct().select("year_group", index)
 
 
 FRAMES_LONG_COLUMNS = ["year_group", "period_label", "frame_index", "layer", "country", "code",
@@ -192,9 +199,6 @@ def period_frames_long(summary: DataFrame, coordinates: DataFrame,
     span and size-checked, is numbered in one task and broadcast.
     """
     layers = materialized(_with_points(summary, coordinates, max_broadcast_rows), "frame_layers")
-    index = (layers.select("year_group").distinct()
-             .select("year_group", F.row_number().over(Window.orderBy("year_group")).cast("int")
-                     .alias("frame_index")))
     no_double = F.lit(None).cast("double")
     area = F.struct(F.lit("areas").alias("layer"),
                     F.col("pol3_immunization_rate").alias("coverage"),
@@ -209,7 +213,7 @@ def period_frames_long(summary: DataFrame, coordinates: DataFrame,
                           F.explode(F.array(area, point)).alias("_e"))
             .where(F.col("_e").isNotNull())
             .select("year_group", "period_label", "country", "code", "_e.*"))
-    return lookup_join(rows, index, ["year_group"], max_broadcast_rows=max_broadcast_rows
+    return lookup_join(rows, _frame_index(layers), ["year_group"], max_broadcast_rows=max_broadcast_rows
                        ).select(*FRAMES_LONG_COLUMNS)
 
 

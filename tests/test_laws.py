@@ -99,8 +99,13 @@ def test_imputation_audit_balances(spark, odd):
 def test_observed_coverage_never_changes(spark, odd):
     imputed = jobs.imputed_panel(spark, odd)
     enriched = jobs.enriched_panel(spark, odd)
-    assert imputed.select(*enriched.columns).exceptAll(enriched).count() >= 0
-    assert imputed.count() >= enriched.count()
+    assert imputed.select(*enriched.columns).distinct().exceptAll(enriched.distinct()).count() == 0
+    coverage = spark.read.parquet(f"{odd}/vaccination_coverage.parquet").select(
+        F.col("entity").alias("country"), "year", F.col("pol3_pct").alias("pol3_immunization_rate"))
+    observed = coverage.where("pol3_immunization_rate IS NOT NULL AND NOT isnan(pol3_immunization_rate)").distinct()
+    # Every observed value of a panel row's entity and year is in the panel as it was observed.
+    paired = observed.join(enriched.select("country", "year").distinct(), ["country", "year"])
+    assert paired.join(imputed, paired.columns, "left_anti").count() == 0
 
 
 def test_ordered_positions_are_consecutive(spark, odd):
@@ -173,7 +178,7 @@ def test_approx_quartiles_within_rank_error(spark, odd):
 
 def test_quarantine_and_clean_rows_partition_the_input(spark, odd, scratch):
     quarantined = jobs.quarantine_cases(spark, odd, output=scratch)
-    clean = spark.read.parquet(f"{scratch}/route=clean").drop("reason")
+    clean = spark.read.parquet(f"{scratch}/clean")
     raw = spark.read.parquet(PanelPaths.in_folder(odd).cases)
     assert clean.count() + quarantined.count() == raw.count()
     assert clean.exceptAll(raw).count() == 0
