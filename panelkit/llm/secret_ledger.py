@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.llm.text import with_other_columns
 from panelkit.operators.joins import materialized, row_count_at_most
 
 
@@ -92,7 +93,7 @@ def secret_findings(versions: DataFrame, ledger: str, text_col: str = "text",
                     rules: Sequence[SecretRule] = RULES) -> DataFrame:
     """Update the ledger and join its findings back to every version that has the content.
 
-    Returns ``row`` (a struct of all input columns, so no name can clash) and ``spans``, an
+    Returns ``row`` (a struct of all input columns but the text, so no name can clash) and ``spans``, an
     array of ``start``, ``rank`` (the rule's place in ``rules``), ``kind`` and ``end``, sorted; positions
     count characters, the end is exclusive. Matches of a rule are leftmost and don't
     overlap. Null and empty texts have no spans; repeated rows each get theirs.
@@ -102,6 +103,6 @@ def secret_findings(versions: DataFrame, ledger: str, text_col: str = "text",
     found = (versions.sparkSession.read.schema(_FOUND).parquet(f"{ledger}/found").distinct()
              .withColumn("rank", ranks[F.concat_ws(" ", "kind", "version")]).where("rank IS NOT NULL")
              .groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end"))).alias("spans")))
-    rows = versions.select(F.struct("*").alias("row"), blob_id(F.col(text_col)).alias("blob"))
+    rows = with_other_columns(versions, text_col).select("row", blob_id(F.col("text")).alias("blob"))
     none = F.expr("CAST(array() AS array<struct<start:bigint,rank:int,kind:string,end:bigint>>)")
     return rows.join(found, "blob", "left").select("row", F.coalesce("spans", none).alias("spans"))
