@@ -7,14 +7,17 @@ replayed micro-batch) neither loses nor repeats rows:
 * the enriched panel is appended through the file sink, whose commit log
   makes every micro-batch visible exactly once;
 * group rates are a stateful streaming aggregation whose running totals
-  live in the checkpoint's state store; each batch writes the small result
-  as a new version;
-* quarantine routing and the period summary use ``foreachBatch`` and write
-  one folder per batch id, so a replayed batch overwrites its own output.
+  live in the checkpoint's state store;
+* quarantine routing uses ``foreachBatch`` and writes one folder per batch
+  id, so a replayed batch overwrites its own output;
+* group rates and the period summary publish a whole new version after each
+  batch. Readers take the newest committed one, never one being written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from panelkit.plans.panel import enriched_panel, population_long
 from panelkit.plans.periods import SUMMARY_COLUMNS, period_summary_from_panel
 from panelkit.plans.quality import quarantined_view, route_cases
 from panelkit.plans.rates import group_year_rates
+from panelkit.sources.publish import COMMITS, publish_run, read_published
 from panelkit.sources.tables import (CASES_SCHEMA, COVERAGE_SCHEMA, PanelPaths, cases_working,
                                      coverage_working, read_metadata, read_population_wide)
 from panelkit.streaming.sources import stream_table
@@ -56,17 +60,16 @@ def stream_group_year_rates(spark: SparkSession, paths: PanelPaths, output: str,
     """Keep ``output`` current with the income group and year rates of all rows seen so far.
 
     The running sums and counts are streaming aggregation state. After each
-    batch the complete (small, groups x years) result is written whole as
-    version ``output/version=<batch_id>``; readers take the newest version
-    (:func:`latest_version`), so they never see a table being rewritten. A
-    replayed batch rewrites its own version from the same state.
+    batch the complete (small, groups x years) result is published whole;
+    read it with :func:`latest_version`. A replayed batch publishes the same
+    rates again, from the same state.
     """
     cases = cases_working(stream_table(spark, paths.cases, CASES_SCHEMA, max_files_per_trigger))
     metadata, population = _static_lookups(spark, paths)
     rates = group_year_rates(enriched_panel(cases, metadata, population, max_broadcast_rows))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/version={batch_id}")
+        _publish_version(spark, batch, output, batch_id)
 
     _run_to_end(rates.writeStream.outputMode("complete").foreachBatch(write)
                 .option("checkpointLocation", checkpoint))
@@ -116,10 +119,10 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
     rows under ``state`` by batch id and entity bucket, (2) recomputes the
     summary of the entities it touched from all their stored rows, reading
     only their buckets (the semi-join on the bucket column lets Spark prune
-    the others), and (3) writes version ``output/version=<batch_id>`` as the
-    previous version without those entities plus their new rows. Versions
-    are written whole, so a replayed batch rewrites the same version from
-    the same inputs.
+    the others), and (3) publishes the newest version without those entities
+    plus their new rows. A replayed batch replaces the same entities with the
+    same rows, so it may start from its own earlier version. Read the result
+    with :func:`latest_version`.
     """
     cases = cases_working(stream_table(spark, paths.cases, CASES_SCHEMA, max_files_per_trigger))
     coverage = coverage_working(stream_table(spark, paths.coverage, COVERAGE_SCHEMA,
@@ -160,10 +163,9 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
             enriched = enriched_panel(seen_cases, metadata, population, max_broadcast_rows)
             fresh = period_summary_from_panel(enriched, seen_coverage, max_broadcast_rows)
             if batch_id > 0:
-                previous = spark.read.parquet(f"{output}/version={batch_id - 1}")
+                previous = latest_version(spark, output)
                 fresh = previous.join(touched, ["country"], "left_anti").unionByName(fresh)
-            fresh.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(
-                f"{output}/version={batch_id}")
+            _publish_version(spark, fresh.select(*SUMMARY_COLUMNS), output, batch_id)
         finally:
             batch.unpersist()
 
@@ -171,7 +173,15 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
 
 
 def latest_version(spark: SparkSession, output: str) -> DataFrame:
-    """The newest ``version=<n>`` folder of a versioned streaming output."""
-    versions = spark.read.parquet(output)
-    newest = versions.select(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    """The newest committed version of a streaming output; versions being written are ignored."""
+    commits = spark.read.schema("run_id string").json(f"{output}/{COMMITS}")
+    return read_published(spark, output, "rows", commits.select(F.max("run_id")).first()[0])
+
+
+def _publish_version(spark: SparkSession, rows: DataFrame, output: str, batch_id: int) -> None:
+    """Write ``rows`` to a folder of their own, then commit it. Run ids sort by batch."""
+    def build(folder: str) -> list[str]:
+        rows.write.parquet(f"{folder}/rows")
+        return ["rows"]
+
+    publish_run(spark, output, build, run_id=f"{batch_id:012d}-{uuid.uuid4().hex}")

@@ -59,7 +59,11 @@ def test_group_rates_keep_running_totals(spark, arriving, scratch):
     streaming.stream_group_year_rates(spark, paths, out, ckpt, max_files_per_trigger=1)
     wave(2)
     streaming.stream_group_year_rates(spark, paths, out, ckpt, max_files_per_trigger=1)
-    assert_same(streaming.latest_version(spark, out), jobs.group_year_rates(spark, full))
+    expected = jobs.group_year_rates(spark, full)
+    assert_same(streaming.latest_version(spark, out), expected)
+    # A later version whose writer died before its commit stays invisible.
+    expected.limit(1).write.parquet(f"{out}/runs/{'9' * 12}-unfinished/rows")
+    assert_same(streaming.latest_version(spark, out), expected)
 
 
 def test_quarantine_routes_each_row_once(spark, arriving, scratch):
