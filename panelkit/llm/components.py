@@ -21,24 +21,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialized(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct(), "links")
-    before = None
-    while True:
+    while not _all_stars(links):
         links = materialized(_small_star(_large_star(links)), "links")
-        # A step that changes nothing leaves the same set of edges, and so the same digest.
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
-                        F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """True when every node but the smallest of its component has one link, to that smallest node."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+            .where("up > 1 OR up = 1 AND down = 1").isEmpty())
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest of the node and its neighbours."""
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    return both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

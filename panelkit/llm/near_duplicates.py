@@ -136,13 +136,17 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return ((53 - length) << _MANTISSA | after & ((1 << _MANTISSA) - 1)).astype(np.uint16)
 
 
-def estimate(registers: np.ndarray, other: np.ndarray, n: np.ndarray, n_other: int) -> np.ndarray:
-    """Similarity of many sketches to one, without the agreement that chance explains."""
-    agree = (registers == other).mean(axis=1)
+def register_masses(n: np.ndarray) -> np.ndarray:
+    """For sets of ``n`` hashes, how likely a register has each count of leading zeros (a row per set)."""
+    load = np.maximum(np.asarray(n, float) / _REGISTERS, 1)[..., None]
     zeros = 2.0 ** -np.arange(54)
-    mass = lambda k: np.exp(-k * zeros / 2) - np.exp(-k * zeros)
-    load = lambda k: np.maximum(np.asarray(k, float) / _REGISTERS, 1)[..., None]
-    chance = (mass(load(n)) * mass(load(n_other))).sum(axis=-1) / (1 << _MANTISSA)
+    return np.exp(-load * zeros / 2) - np.exp(-load * zeros)
+
+
+def estimate(registers: np.ndarray, other: np.ndarray, masses: np.ndarray, other_mass: np.ndarray) -> np.ndarray:
+    """Similarity of many sketches to one, without the agreement that chance explains."""
+    agree = np.count_nonzero(registers == other, axis=1) / _REGISTERS
+    chance = masses @ other_mass / (1 << _MANTISSA)
     return (agree - chance) / (1 - chance)
 
 
@@ -193,7 +197,7 @@ def _head_rows(min_percent: int):
             for mine, own, theirs, other in zip(*(batch[c].to_pylist() for c in columns)):
                 a, b = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
                 guess = estimate(np.frombuffer(mine, np.uint16)[None, :], np.frombuffer(theirs, np.uint16),
-                                 np.array([len(a)]), len(b))[0]
+                                 register_masses([len(a)]), register_masses(len(b)))[0]
                 both = len(np.intersect1d(a, b, assume_unique=True)) if guess >= min_percent / 100 - _MARGIN else 0
                 near.append(100 * both >= min_percent * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["family"], pa.array(near, pa.bool_())],
@@ -213,29 +217,22 @@ def _block_links(min_percent: int):
             sizes = np.array([len(sets[i]) for i in members])
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             known, flat = np.unique(np.concatenate([sets[i] for i in members]), return_inverse=True)
-            # All members linked to the head are connected through it: one node here.
-            apart = table["apart"].to_pylist()
-            core = next((i for i, x in zip(ids, apart) if not x), None)
-            root = {i: i if x else core for i, x in zip(ids, apart)}
-
-            def find(x):
-                while root[x] != x:
-                    root[x] = root[root[x]]
-                    x = root[x]
-                return x
-
+            # Rows known to be connected share a number, as all that are linked to the head do.
+            numbers = {x: k for k, x in enumerate(dict.fromkeys(ids))}
+            group = np.where(table["apart"].to_numpy(), [numbers[x] for x in ids], -1)
+            known_registers, masses = registers[members], register_masses(sizes)
             for i in np.flatnonzero(asks):
-                guess = estimate(registers[members], registers[i], sizes, len(sets[i]))
-                if not (guess >= min_percent / 100 - _MARGIN).any():
+                guess = estimate(known_registers, registers[i], masses, register_masses(len(sets[i])))
+                # A link between connected rows connects nothing more.
+                if not ((guess >= min_percent / 100 - _MARGIN) & (group[members] != group[i])).any():
                     continue
                 mark = np.zeros(len(known), np.int64)
                 at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
                 mark[at[known[at] == sets[i]]] = 1
                 both = np.add.reduceat(mark[flat], starts)
                 for j in members[100 * both >= min_percent * (sizes + len(sets[i]) - both)]:
-                    x, y = find(ids[i]), find(ids[j])
-                    if x != y:
-                        root[x] = y
+                    if group[i] != group[j]:
+                        group[group == group[j]] = group[i]
                         a.append(ids[i])
                         b.append(ids[j])
         kind = table.schema.field("id").type
