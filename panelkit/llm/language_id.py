@@ -9,13 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.llm.text import with_other_columns
 from panelkit.operators.joins import materialized
-from panelkit.operators.ordering import top_k_per_group
 
 MAX_WORDS = 200_000
 MAX_GRAMS = 200_000
@@ -46,7 +45,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     they send them on, and n-grams (1 to 5 characters, with word ends marked) are
     counted from the word counts, not from the texts. ``max_words`` and ``max_grams`` bound
     the model, shared out evenly among the languages; words beyond them are still
-    judged by their n-grams. Ties in frequency go to the first in order.
+    judged by their n-grams. Where not all tokens of one frequency fit, none of them is kept.
     Without any labelled text the model knows no language.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -58,10 +57,11 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0)))
-    grams = words.mapInArrow(_count_grams, counted).groupBy("lang", "token").agg(F.sum("n").alias("n"))
+    grams = materialized(words.mapInArrow(_count_grams, counted).groupBy("lang", "token").agg(F.sum("n").alias("n")),
+                         "gram_counts")
     known, rows = [], []
     for counts, most in ((words, max_words), (grams, max_grams)):
-        best = top_k_per_group(counts, ["lang"], [F.desc("n"), F.col("token")], max(1, most // len(languages)))
+        best = _most_frequent(counts, max(1, most // len(languages)))
         table: dict[str, np.ndarray] = {}
         for r in best.select("lang", "token", "n").collect():
             table.setdefault(r.token, np.zeros(len(languages)))[languages.index(r.lang)] = r.n
@@ -73,6 +73,18 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     return LanguageModel(languages, *known, np.array(rows))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent tokens of each language, at most ``most``, with equal frequencies kept or left together.
+
+    Only the number of tokens per frequency is sorted, so no task gathers a language's tokens.
+    """
+    downwards = Window.partitionBy("lang").orderBy(F.desc("n"))
+    least = (counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("tokens"))
+             .withColumn("so_far", F.sum("tokens").over(downwards)).where(F.col("so_far") <= most)
+             .groupBy("lang").agg(F.min("n").alias("least")))
+    return counts.join(F.broadcast(least), "lang").where("n >= least").select("lang", "token", "n")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Predict the language of every whole text.
 
