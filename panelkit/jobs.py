@@ -102,6 +102,11 @@ def coverage_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.coverage_trend(_inputs(spark, folder).coverage)
 
 
+def elimination_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity: peak and last case year, the years free of cases since, and returns of cases."""
+    return trends.elimination_timeline(_inputs(spark, folder).cases)
+
+
 def panel_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity: case and coverage years, and the years only one of the two tables has."""
     i = _inputs(spark, folder)

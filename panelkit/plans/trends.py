@@ -1,8 +1,8 @@
-"""Coverage trends: is an entity's Pol3 coverage rising or falling over the years?"""
+"""How entities develop over the years: coverage trends, gaps, and the end of cases."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.stats import least_squares
@@ -45,3 +45,31 @@ def panel_gap_report(cases: DataFrame, coverage: DataFrame) -> DataFrame:
         F.count_if(has_case & ~has_cov).cast("long").alias("case_years_without_coverage"),
         F.count_if(has_cov & ~has_case).cast("long").alias("coverage_years_without_cases"),
     )
+
+
+def elimination_timeline(cases: DataFrame) -> DataFrame:
+    """Per entity: when cases peaked, when they last occurred, since when it is free of them, and how often they returned.
+
+    A year is a case year when any of its rows has a value above 0, a free year when it has
+    only other values, and unknown without any. Cases have returned in a case year that
+    follows an earlier one and whose three nearest earlier known years are all free.
+    Rows are reduced to one per entity and year first, so a window holds no more than an entity's years.
+    """
+    years = (cases.groupBy("country", "year").agg(F.max("num_cases").alias("most"))
+             .withColumn("has_cases", F.col("most") > 0))
+    known = Window.partitionBy("country", F.col("most").isNotNull())
+    by_year = known.orderBy("year")
+    before = by_year.rowsBetween(Window.unboundedPreceding, -1)
+    returned = F.col("has_cases") & F.max("has_cases").over(before)
+    for years_back in (1, 2, 3):
+        returned &= ~F.lag("has_cases", years_back).over(by_year)
+    marked = years.select(
+        "*", returned.alias("returned"), F.max(F.when(F.col("has_cases"), F.col("year"))).over(known).alias("last_case"))
+    free = ~F.col("has_cases") & (F.col("last_case").isNull() | (F.col("year") > F.col("last_case")))
+    peak = F.max(F.when(F.col("has_cases"), F.struct("most", (-F.col("year")).alias("earliness"))))
+    return marked.groupBy("country").agg(
+        peak.alias("peak"), F.max("last_case").alias("last_case_year"),
+        F.min(F.when(free, F.col("year"))).alias("free_since"),
+        F.count_if(free).alias("free_years"), F.count_if("returned").alias("returns"),
+    ).select("country", (-F.col("peak.earliness")).alias("peak_year"), F.col("peak.most").alias("peak_cases"),
+             "last_case_year", "free_since", "free_years", "returns")
