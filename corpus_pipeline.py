@@ -16,7 +16,7 @@ from panelkit.llm.near_duplicates import near_duplicate_components
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_cascade import quality_verdicts
 from panelkit.llm.queries import tokenizer_definition
-from panelkit.operators.joins import materialized
+from panelkit.operators.joins import bounded_broadcast, materialized
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +31,19 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    kept = near_duplicate_components(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The document with the smallest id of each group of near duplicates, once.
+
+    Ids can repeat or be missing, so rows are grouped and dropped by a key of their
+    own. It is written with them, which keeps it the same in every later read. A row
+    without an id stays only if its whole group has none.
+    """
+    keyed = materialized(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+    groups = near_duplicate_components(keyed.select("key", "row.text"), id_col="key").select("key", "component_id")
+    groups = materialized(groups.join(keyed.select("key", "row.doc_id"), "key"), "groups")
+    kept = (groups.groupBy("component_id")
+            .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")).select("first.key"))
+    dropped = materialized(groups.select("key").join(kept, "key", "left_anti"), "dropped")
+    return keyed.join(bounded_broadcast(dropped), "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
