@@ -8,16 +8,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.tokens import encoder
+from panelkit.operators.joins import materialized
 
 WINDOWS = (256, 512, 1024, 2048)
 STEP_TOKENS = 65_536
 # Documents and tokens packed together; what does not fill a window moves on to the next lot.
 _LOT_PIECES = 20_000
 _LOT_TOKENS = 4_000_000
+# A sequence id holds its task above these bits.
+_TASK_SHIFT = 33
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
@@ -31,34 +34,46 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
     that fits, again and again, and at last with the start of a longer one, whose
     rest stays in play. So every window is full but the last of each task.
 
-    Windows of one size are dealt to ``step_group``s of ``step_tokens`` tokens, so each
-    training step costs the same whatever the size of its windows.
+    Windows of one size are numbered across all tasks and dealt to ``step_group``s of
+    ``step_tokens`` tokens, so each training step costs the same whatever the size of its
+    windows; only the last group of each size can be short.
 
     Returns a row per piece: ``id_col``, ``start`` (in its document), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id``, ``offset`` (in its
     sequence), ``window`` and ``step_group``. Null and empty texts are the end id alone;
     repeated rows are packed as often as they occur; null ids stay null. Rows are
-    packed where they are read, without a shuffle. Read ``docs`` from files, whose order is
-    fixed, so that a repeated task packs alike.
+    packed where they are read, without a shuffle, and written once, so that all
+    numbers belong to the same packing.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(_pieces(tokenizer, end_id, tuple(windows), step_tokens),
-                        f"id {kind}, start long, length long, ids binary, doc_tokens long, "
-                        "sequence_id long, offset long, window int, step_group long")
-            .withColumnRenamed("id", id_col))
+    pieces = materialized(
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        .mapInArrow(_pieces(tokenizer, end_id, tuple(windows)),
+                    f"id {kind}, start long, length long, ids binary, doc_tokens long, "
+                    "sequence_id long, offset long, window int, number long"), "pieces")
+    task = F.shiftright("sequence_id", _TASK_SHIFT).alias("task")
+    before = Window.partitionBy("window").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (pieces.groupBy(task, "window").agg((F.max("number") + 1).alias("n"))
+               .select("task", "window", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
+    # Groups of the sizes take turns in the numbering, so no two share a number.
+    sizes = F.array(*map(F.lit, windows))
+    per_step = F.greatest(F.lit(1), F.floor(F.lit(step_tokens) / F.col("window")))
+    group = F.floor((F.col("earlier") + F.col("number")) / per_step) * len(windows) + F.array_position(sizes, F.col("window")) - 1
+    return (pieces.withColumn("task", task).join(F.broadcast(earlier), ["task", "window"])
+            .select(F.col("id").alias(id_col), "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "window",
+                    group.cast("long").alias("step_group")))
 
 
 class Packer:
     """Packs documents as they come. ``flush`` returns the pieces of full windows."""
 
-    def __init__(self, windows: tuple[int, ...], step_tokens: int, first_id: int = 0):
-        self._windows, self._step_tokens = windows, step_tokens
+    def __init__(self, windows: tuple[int, ...], first_id: int = 0):
+        self._windows = windows
         self._lengths: list[tuple[int, int]] = []  # (tokens, key), ascending
         self._parts: dict[int, tuple] = {}  # key -> (document, start, ids, tokens of the document)
         self._key = 0
-        self._sequence = self._group = first_id
-        self._steps: dict[int, tuple[int, int]] = {}  # window -> (group, tokens in it)
+        self._sequence = first_id
+        self._numbers = dict.fromkeys(windows, 0)  # window -> how many there are
         self._out: list[tuple] = []
         self.tokens = 0
 
@@ -104,23 +119,19 @@ class Packer:
         return out
 
     def _emit(self, content: list[tuple], window: int) -> None:
-        group, filled = self._steps.get(window, (None, self._step_tokens))
-        if filled + window > self._step_tokens:
-            group, filled = self._group, 0
-            self._group += 1
-        self._steps[window] = (group, filled + window)
-        offset = 0
+        number, offset = self._numbers[window], 0
+        self._numbers[window] += 1
         for document, start, ids, total in content:
             length = len(ids) // 4
-            self._out.append((document, start, length, ids, total, self._sequence, offset, window, group))
+            self._out.append((document, start, length, ids, total, self._sequence, offset, window, number))
             offset += length
         self._sequence += 1
 
 
-def _pieces(tokenizer: str, end_id: int, windows: tuple[int, ...], step_tokens: int):
+def _pieces(tokenizer: str, end_id: int, windows: tuple[int, ...]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, end = encoder(tokenizer), struct.pack("<I", end_id)
-        packer = Packer(windows, step_tokens, TaskContext.get().partitionId() << 33)
+        packer = Packer(windows, TaskContext.get().partitionId() << _TASK_SHIFT)
         kind = pa.int64()
         for batch in batches:
             kind = batch["id"].type
@@ -134,7 +145,7 @@ def _pieces(tokenizer: str, end_id: int, windows: tuple[int, ...], step_tokens:
 
 
 def _batches(rows: list[tuple], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-    names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "window", "step_group"]
+    names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "window", "number"]
     long = pa.int64()
     kinds = [kind, long, long, pa.binary(), long, long, long, pa.int32(), long]
     for at in range(0, len(rows), 5000):

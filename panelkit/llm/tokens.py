@@ -84,9 +84,12 @@ class _Pieces(dict):
         return place
 
     def fill(self, tokenizer) -> None:
-        texts = [x[1:] if x[:1] == _WHOLE else x if x[:1] == "\n" else " " + x for x in self._new]
-        for piece, encoding in zip(self._new, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.ids[self[piece]] = array("I", encoding.ids).tobytes()
+        # Encodings are many times larger than their ids, so only a few are held at a time.
+        for at in range(0, len(self._new), 200):
+            pieces = self._new[at:at + 200]
+            texts = [x[1:] if x[:1] == _WHOLE else x if x[:1] == "\n" else " " + x for x in pieces]
+            for piece, encoding in zip(pieces, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                self.ids[self[piece]] = array("I", encoding.ids).tobytes()
         self._new = []
 
     def age(self) -> None:
