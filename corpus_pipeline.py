@@ -16,7 +16,7 @@ from panelkit.llm.near_duplicates import near_duplicate_components
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_cascade import quality_verdicts
 from panelkit.llm.queries import tokenizer_definition
-from panelkit.operators.joins import bounded_broadcast, materialized
+from panelkit.operators.joins import materialized, selective_join
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     kept = (groups.groupBy("component_id")
             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")).select("first.key"))
     dropped = materialized(groups.select("key").join(kept, "key", "left_anti"), "dropped")
-    return keyed.join(bounded_broadcast(dropped), "key", "left_anti").select("row.*")
+    return selective_join(keyed, dropped, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

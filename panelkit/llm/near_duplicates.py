@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.text import mix, text_bytes, window_hashes, word_hashes
-from panelkit.operators.joins import bounded_broadcast, materialized
+from panelkit.operators.joins import materialized, selective_join
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -65,11 +65,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     buckets = classes.select(F.explode("bands").alias("band"), "id")
     heads = buckets.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
     ties = buckets.join(heads, "band").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"))
-    # Few enough families are broadcast, and the texts then stay where they are read.
-    families = bounded_broadcast(connected_components(ties).select(F.col("node").alias("id"),
-                                                                   F.col("component").alias("family")))
+    families = materialized(connected_components(ties).select(F.col("node").alias("id"),
+                                                              F.col("component").alias("family")), "families")
 
-    members = materialized(texts.join(families, "id").mapInArrow(
+    # Texts outside families stay where they are read.
+    members = materialized(selective_join(texts, families, "id").select("id", "text", "family").mapInArrow(
         _member_rows(shingle_words), f"id {id_type}, family {id_type}, sketch binary, shingles binary"), "members")
     links = _links(members, id_type, min_percent, block)
     components = connected_components(links).withColumnRenamed("node", "first_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from panelkit import jobs
+from panelkit.operators.joins import possible_matches, selective_join
 from panelkit.operators.reshape import dense_grid
 from panelkit.sources.publish import export_partitioned
 from panelkit.sources.tables import PanelPaths
@@ -42,3 +43,14 @@ def test_export_replaces_all_partitions(spark, scratch):
 def test_packed_frames_are_not_sent_through_one_task(spark, data_dir):
     plan = plan_text(jobs.period_frames(spark, f"{data_dir}/sf0.001"))
     assert "SinglePartition" not in plan.split("ObjectHashAggregate")[0]
+
+
+def test_selective_join_moves_few_other_rows(spark):
+    rows = spark.range(100_000).selectExpr("IF(id % 1000 = 1, NULL, id) AS id", "id AS n")
+    keys = spark.range(0, 200_000, 50).withColumn("label", F.col("id") + 1)
+    marked = possible_matches(rows, keys, "id").where("possible")
+    assert marked.where("id % 50 = 0").count() == 2000 and marked.count() < 2050
+    for how in ("inner", "left_anti"):
+        got, expected = selective_join(rows, keys, "id", how, max_broadcast_rows=0), rows.join(keys, "id", how)
+        assert got.columns == expected.columns and got.count() == expected.count() > 0
+        assert got.exceptAll(expected).isEmpty()
