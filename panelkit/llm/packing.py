@@ -24,7 +24,8 @@ _TASK_SHIFT = 33
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-                   windows: tuple[int, ...] = WINDOWS, step_tokens: int = STEP_TOKENS) -> DataFrame:
+                   windows: tuple[int, ...] = WINDOWS, step_tokens: int = STEP_TOKENS,
+                   special_names: bool = False) -> DataFrame:
     """Encode every text, append ``end_id`` and lay the tokens out in full windows.
 
     ``windows`` are the context sizes, ascending. A document belongs to the smallest
@@ -40,7 +41,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
 
     Returns a row per piece: ``id_col``, ``start`` (in its document), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id``, ``offset`` (in its
-    sequence), ``window`` and ``step_group``. Null and empty texts are the end id alone;
+    sequence), ``window`` and ``step_group``. With ``special_names``, names of special tokens in a text
+    become their ids. Null and empty texts are the end id alone;
     repeated rows are packed as often as they occur; null ids stay null. Rows are
     packed where they are read, without a shuffle, and written once, so that all
     numbers belong to the same packing.
@@ -48,7 +50,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
     kind = docs.schema[id_col].dataType.simpleString()
     pieces = materialized(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .mapInArrow(_pieces(tokenizer, end_id, tuple(windows)),
+        .mapInArrow(_pieces(tokenizer, end_id, tuple(windows), special_names),
                     f"id {kind}, start long, length long, ids binary, doc_tokens long, "
                     "sequence_id long, offset long, window int, number long"), "pieces")
     task = F.shiftright("sequence_id", _TASK_SHIFT).alias("task")
@@ -128,9 +130,9 @@ class Packer:
         self._sequence += 1
 
 
-def _pieces(tokenizer: str, end_id: int, windows: tuple[int, ...]):
+def _pieces(tokenizer: str, end_id: int, windows: tuple[int, ...], special_names: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, end = encoder(tokenizer), struct.pack("<I", end_id)
+        codes, end = encoder(tokenizer, special_names), struct.pack("<I", end_id)
         packer = Packer(windows, TaskContext.get().partitionId() << _TASK_SHIFT)
         kind = pa.int64()
         for batch in batches:

@@ -77,7 +77,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, from the written record files: first token's place, tokens, checksum of the ids."""
     docs, out = _read(spark, folder, "documents"), new_run_folder(spark, "token_records")
-    write_token_records(docs, out, tokenizer_definition("word_bpe_49k.json"), end_id=2)
+    write_token_records(docs, out, tokenizer_definition("word_bpe_49k.json"), end_id=2, special_names=True)
     return read_token_records(spark, out).select(
         F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "start", "n_tokens",
         F.crc32("ids").alias("ids_crc32"))
@@ -111,7 +111,8 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its tokens' checksum and its place in a training sequence."""
-    return (pack_documents(_read(spark, folder, "documents"), tokenizer_definition("byte_bpe_50k.json"), end_id=1)
+    return (pack_documents(_read(spark, folder, "documents"), tokenizer_definition("byte_bpe_50k.json"), end_id=1,
+                           special_names=True)
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                     "offset", "window", "step_group"))
 

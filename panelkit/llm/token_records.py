@@ -21,10 +21,11 @@ _NO_ID = 0xFFFFFFFF
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
-                        text_col: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
+                        text_col: str = "text", shard_bytes: int = SHARD_BYTES, special_names: bool = False) -> DataFrame:
     """Encode every text, append ``end_id`` and write the records below ``folder`` in id order.
 
-    ``tokenizer`` is the content of a ``tokenizers`` file. ``folder`` must be new and
+    ``tokenizer`` is the content of a ``tokenizers`` file; with ``special_names``, names of its
+    special tokens in a text become their ids. ``folder`` must be new and
     in reach of all executors (a path or URI that pyarrow can open). Each task
     writes shards of about ``shard_bytes`` under names of its own attempt; only
     shards named in the index, which Spark commits at the end, count.
@@ -42,7 +43,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     """
     ordered = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"),
                           F.col(id_col).alias("by")).orderBy("by", F.crc32("text")).select("id", "text")
-    rows = ordered.mapInArrow(_writer(f"{folder}/shards", tokenizer, end_id, shard_bytes),
+    rows = ordered.mapInArrow(_writer(f"{folder}/shards", tokenizer, end_id, shard_bytes, special_names),
                               "part int, shard int, file string, id string, offset long, length long, n_tokens long")
     rows.write.parquet(f"{folder}/index")
     return docs.sparkSession.read.schema(rows.schema).parquet(f"{folder}/index")
@@ -94,10 +95,10 @@ def _store(folder: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(folder)
 
 
-def _writer(folder: str, tokenizer: str, end_id: int, shard_bytes: int):
+def _writer(folder: str, tokenizer: str, end_id: int, shard_bytes: int, special_names: bool):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
-        codes = encoder(tokenizer)
+        codes = encoder(tokenizer, special_names)
         width = 2 if max(codes.size, end_id + 1) <= 1 << 16 else 4
         kind, end = (np.dtype(f"<u{width}"), struct.pack("<I", end_id))
         part, attempt, shard, out = TaskContext.get().partitionId(), uuid.uuid4().hex, -1, None
