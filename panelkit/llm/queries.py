@@ -21,6 +21,7 @@ from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_cascade import (STYLE_RULES, duplicate_lines, first_rejection, let, order_rules,
                                           repeated_words, symbols, word_chars, words_of)
 from panelkit.llm.secret_ledger import secret_findings
+from panelkit.llm.sharding import shard_rows
 from panelkit.llm.substring_dedup import drop_repeated_passages
 from panelkit.llm.token_records import read_token_records, write_token_records
 from panelkit.session import new_run_folder
@@ -120,3 +121,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered once for each participant, with that participant as assistant."""
     return render_perspectives(_read(spark, folder, "conversations"))
+
+
+def equal_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its place in one of 16 shuffled shards, with equal numbers of documents."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                                    F.crc32(text).alias("text_crc32"))
+    return shard_rows(docs, ["doc_id"], shards=16).select(
+        "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
