@@ -7,6 +7,8 @@ from panelkit.functions.columns import (
     coverage_band,
     exact,
     exact_mean,
+    exact_ratio,
+    mean_band,
     marker_size,
     nan_to_null,
     per_million,
@@ -22,6 +24,8 @@ __all__ = [
     "coverage_band",
     "exact",
     "exact_mean",
+    "exact_ratio",
+    "mean_band",
     "marker_size",
     "nan_to_null",
     "per_million",

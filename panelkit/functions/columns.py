@@ -27,8 +27,9 @@ PERIOD_WIDTH = 3
 # Exact arithmetic for coverage means that feed band thresholds. Values are
 # summed as decimals, which add exactly and in any order, so a mean that is
 # exactly on a cut (say 70) is not pushed below it by the order in which a
-# cluster happened to add the values. Inputs keep 12 decimals (a double
-# percentage such as 87.3 comes back as exactly 87.3); means keep 20.
+# cluster happened to add the values. Decimals hold 12 places (a double
+# percentage such as 87.3 comes back as exactly 87.3); means keep 20. A group with
+# a value that they can't hold (from 1e8 on, infinite, or finer) gets its plain mean.
 EXACT_VALUE = "decimal(20,12)"
 EXACT_MEAN = "decimal(38,20)"
 
@@ -44,14 +45,23 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """A double value as an exact decimal with 12 decimals (see EXACT_VALUE)."""
-    return _col(c).cast(EXACT_VALUE)
+    """A double value as a decimal (see EXACT_VALUE), NULL where that would change it."""
+    value = _col(c).try_cast(EXACT_VALUE)
+    return F.when(value.cast("double") == _col(c), value)
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of ``c`` (double or decimal) computed with exact decimal sums, as a decimal."""
-    col = _col(c)
-    return F.avg(col).cast(EXACT_MEAN)
+def exact_ratio(total: Column | str, n: Column | str) -> Column:
+    """An exact decimal sum divided by a count, as a decimal; NULL when the count is 0."""
+    return F.try_divide(_col(total).cast("decimal(30,12)"), _col(n).cast("decimal(20,0)")).cast(EXACT_MEAN)
+
+
+def exact_mean(value: Column | str, decimal: Column | None = None) -> Column:
+    """Mean of a group's values from exact sums, or NULL where a value has no exact decimal.
+
+    ``decimal`` is the values' exact form, where it is known.
+    """
+    decimal = exact(value) if decimal is None else decimal
+    return F.when(F.count(decimal) == F.count(_col(value)), F.avg(decimal).cast(EXACT_MEAN))
 
 
 def per_million(numerator: Column | str, denominator: Column | str,
@@ -106,6 +116,11 @@ def coverage_band(value: Column | str,
     return F.lit(lowest) if expr is None else expr.otherwise(F.lit(lowest))
 
 
+def mean_band(decimal: Column | str, value: Column | str) -> Column:
+    """Band of a mean: of its exact decimal where there is one, else of the double."""
+    return F.when(_col(decimal).isNotNull(), coverage_band(decimal)).otherwise(coverage_band(value))
+
+
 def clamp(x: Column | str, lo: float, hi: float) -> Column:
     """Limit x to [lo, hi]; a NULL stays NULL (unlike least/greatest)."""
     x = _col(x)

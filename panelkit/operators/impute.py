@@ -23,7 +23,7 @@ def pairing_weights(left: DataFrame, right: DataFrame, keys: Sequence[str], valu
 
     Returns the left key columns with ``_m`` (right rows with that key),
     ``_c`` (those with a non-null ``value``) and ``_s`` (their exact decimal
-    sum). In the joined table the row appears ``max(_m, 1)`` times, ``_c`` of
+    sum, with ``_e`` the values in it and ``_p`` the plain sum of all). In the joined table the row appears ``max(_m, 1)`` times, ``_c`` of
     them with a value, summing to ``_s``. Only the right side is reduced to
     one row per key; left rows go straight into the join, so no aggregation
     runs over the (nearly unique) left keys.
@@ -34,8 +34,10 @@ def pairing_weights(left: DataFrame, right: DataFrame, keys: Sequence[str], valu
         F.count(value).alias("_c"),
         # 15 integer digits: room for sums of up to ~1e13 percentages.
         F.sum(exact(value)).cast("decimal(27,12)").alias("_s"),
+        F.count(exact(value)).alias("_e"),
+        F.sum(value).alias("_p"),
     )
-    rk = rk.select(*[F.col(k).alias(lk_name) for k, lk_name in zip(keys, left_on)], "_m", "_c", "_s")
+    rk = rk.select(*[F.col(k).alias(lk_name) for k, lk_name in zip(keys, left_on)], "_m", "_c", "_s", "_e", "_p")
     # One row per right key still grows with the data, so it is joined by
     # shuffle rather than gathered on the driver for a broadcast.
     joined = left.select(*left_on).join(rk.hint("shuffle_merge"), left_on, "left")
@@ -44,15 +46,18 @@ def pairing_weights(left: DataFrame, right: DataFrame, keys: Sequence[str], valu
         F.coalesce("_m", F.lit(0)).alias("_m"),
         F.coalesce("_c", F.lit(0)).alias("_c"),
         F.coalesce("_s", F.lit(0).cast("decimal(27,12)")).alias("_s"),
+        F.coalesce("_e", F.lit(0)).alias("_e"),
+        F.coalesce("_p", F.lit(0.0)).alias("_p"),
     )
 
 
 def fill_from_means(df: DataFrame, means: DataFrame, by: Sequence[str], column: str,
-                    mean_col: str, exact_col: str | None = None,
+                    mean_col: str, exact_mean_col: str, exact_col: str | None = None,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Replace NULLs in ``column`` with the group's mean; observed values never change.
 
-    ``means`` holds one row per group with a decimal ``mean_col``. It is
+    ``means`` holds one row per group: ``mean_col``, and ``exact_mean_col`` with its
+    exact decimal (NULL where it has none). It is
     written once to the shared folder, then broadcast if its row count is
     within the bound; otherwise the join shuffles and AQE splits skewed
     groups. With ``exact_col``, the filled values are also kept as exact
@@ -62,6 +67,5 @@ def fill_from_means(df: DataFrame, means: DataFrame, by: Sequence[str], column:
     joined = df.join(means, list(by), "left")
     if exact_col:
         joined = joined.withColumn(
-            exact_col, F.coalesce(exact(column).cast(EXACT_MEAN), F.col(mean_col)))
-    filled = F.coalesce(F.col(column), F.col(mean_col).cast("double"))
-    return joined.withColumn(column, filled).drop(mean_col)
+            exact_col, F.when(F.col(column).isNotNull(), exact(column).cast(EXACT_MEAN)).otherwise(F.col(exact_mean_col)))
+    return joined.withColumn(column, F.coalesce(column, mean_col)).drop(mean_col, exact_mean_col)

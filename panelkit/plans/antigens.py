@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import coverage_band, exact, exact_mean, period_label, period_start
+from panelkit.functions import exact_mean, mean_band, period_label, period_start
 from panelkit.operators.reshape import unpivot_columns
 from panelkit.sources.tables import ANTIGENS
 
@@ -28,7 +28,8 @@ def antigen_band_summary(coverage: DataFrame, code_length: int = 3) -> DataFrame
 
     Only rows with a code of exactly ``code_length`` characters count, and
     for each antigen only rows with a value; the band uses the unrounded mean,
-    summed exactly as decimals so that it does not depend on row order.
+    summed exactly as decimals where they hold all values, so that it does not depend
+    on row order.
     """
     rows = (coverage.where(F.col("code").isNotNull() & (F.length("code") == code_length))
             .withColumn("year_group", period_start("year")))
@@ -36,7 +37,7 @@ def antigen_band_summary(coverage: DataFrame, code_length: int = 3) -> DataFrame
     # rows: each (entity, code, period) key crosses the shuffle once, not
     # once per antigen.
     per_antigen = [F.struct(F.lit(name).alias("antigen"),
-                            exact_mean(exact(col)).alias("_mean"),
+                            exact_mean(col).alias("_exact"), F.avg(col).alias("_mean"),
                             F.count(col).cast("long").alias("rows")).alias(f"_{col}")
                    for col, name in ANTIGEN_COLUMNS]
     wide = rows.groupBy("country", "code", "year_group").agg(*per_antigen)
@@ -44,5 +45,5 @@ def antigen_band_summary(coverage: DataFrame, code_length: int = 3) -> DataFrame
                        F.inline(F.array(*[f"_{col}" for col, _ in ANTIGEN_COLUMNS])))
     return long.where(F.col("rows") > 0).select(
         "country", "code", "year_group", period_label("year_group").alias("period_label"),
-        "antigen", F.col("_mean").cast("double").alias("coverage"), "rows",
-        coverage_band("_mean").alias("category"))
+        "antigen", F.coalesce(F.col("_exact").cast("double"), "_mean").alias("coverage"), "rows",
+        mean_band("_exact", "_mean").alias("category"))

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import exact, per_million
-from panelkit.functions.columns import EXACT_MEAN
+from panelkit.functions import exact_mean, exact_ratio, per_million
 from panelkit.operators.impute import fill_from_means, pairing_weights
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join, materialized
 from panelkit.operators.reshape import unpivot_years
@@ -72,8 +71,8 @@ def imputed_panel(enriched: DataFrame, coverage: DataFrame,
     a country with no rate keeps its NULLs. The pairing and the means are
     written to the shared folder (the means are also size-checked). With
     ``keep_exact`` the result also carries ``pol3_exact``, the same coverage
-    as an exact decimal, which :func:`panelkit.plans.periods.period_summary`
-    averages without rounding drift.
+    as an exact decimal (NULL where it has none), which
+    :func:`panelkit.plans.periods.period_summary` averages without rounding drift.
     """
     # Both sides grow with the data: plan a shuffle join even when a file-size
     # estimate would call the coverage side small. The pairing is written
@@ -82,12 +81,10 @@ def imputed_panel(enriched: DataFrame, coverage: DataFrame,
     paired = materialized(
         enriched.join(pol3_coverage(coverage).hint("shuffle_merge"), ["country", "year"], "left"),
         "imputed_pairing")
-    sums = paired.where(F.col(COVERAGE_VALUE).isNotNull()).groupBy("country").agg(
-        F.sum(exact(COVERAGE_VALUE)).alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
-    means = sums.select("country", F.try_divide(F.col("_sum").cast("decimal(30,12)"),
-                                                F.col("_cnt").cast("decimal(20,0)"))
-                        .cast(EXACT_MEAN).alias("_country_mean"))
-    filled = fill_from_means(paired, means, ["country"], COVERAGE_VALUE, "_country_mean",
+    means = paired.where(F.col(COVERAGE_VALUE).isNotNull()).groupBy("country").agg(
+        exact_mean(COVERAGE_VALUE).alias("_exact_mean"), F.avg(COVERAGE_VALUE).alias("_mean"))
+    means = means.withColumn("_mean", F.coalesce(F.col("_exact_mean").cast("double"), "_mean"))
+    filled = fill_from_means(paired, means, ["country"], COVERAGE_VALUE, "_mean", "_exact_mean",
                              exact_col=COVERAGE_EXACT if keep_exact else None,
                              max_broadcast_rows=max_broadcast_rows)
     return filled.select(*IMPUTED_COLUMNS, *([COVERAGE_EXACT] if keep_exact else []))
@@ -117,7 +114,7 @@ def imputation_audit(enriched: DataFrame, coverage: DataFrame) -> DataFrame:
     agg = weights.groupBy("country").agg(
         F.sum(F.greatest(F.col("_m"), F.lit(1))).cast("long").alias("rows"),
         F.sum("_c").cast("long").alias("observed"),
-        F.sum("_s").alias("_sum"),
+        F.sum("_s").alias("_sum"), F.sum("_e").alias("_exact"), F.sum("_p").alias("_plain"),
     )
     missing = F.col("rows") - F.col("observed")
     has_mean = F.col("observed") > 0
@@ -125,7 +122,6 @@ def imputation_audit(enriched: DataFrame, coverage: DataFrame) -> DataFrame:
         "country", "rows", "observed",
         F.when(has_mean, missing).otherwise(F.lit(0)).cast("long").alias("imputed"),
         F.when(has_mean, F.lit(0)).otherwise(missing).cast("long").alias("still_null"),
-        F.when(has_mean, F.try_divide(F.col("_sum").cast("decimal(30,12)"),
-                                      F.col("observed").cast("decimal(20,0)"))
-               .cast(EXACT_MEAN).cast("double")).alias("country_mean"),
+        F.when(F.col("_exact") == F.col("observed"), exact_ratio("_sum", "observed").cast("double"))
+        .otherwise(F.col("_plain") / F.col("observed")).alias("country_mean"),
     )

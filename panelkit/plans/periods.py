@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import (coverage_band, exact, exact_mean, marker_size, period_label,
+from panelkit.functions import (exact, exact_mean, exact_ratio, marker_size, mean_band, period_label,
                                 period_start, round_half_even)
 from panelkit.functions.columns import EXACT_MEAN
 from panelkit.operators.impute import fill_from_means
@@ -44,8 +44,7 @@ def period_summary(imputed: DataFrame) -> DataFrame:
     panel's ``pol3_exact`` column when it has one), so that a mean lying on
     a band's lower bound gets that band however the rows were partitioned.
     """
-    coverage = (F.col("pol3_exact") if "pol3_exact" in imputed.columns
-                else exact("pol3_immunization_rate"))
+    coverage = F.col("pol3_exact") if "pol3_exact" in imputed.columns else None
     rows = imputed.where(
         F.col("pol3_immunization_rate").isNotNull()
         & F.col("cases_per_million").isNotNull()
@@ -53,7 +52,8 @@ def period_summary(imputed: DataFrame) -> DataFrame:
         & (F.length("code") == MAP_CODE_LENGTH)
         & F.col("income_group").isNotNull())
     grouped = rows.withColumn("year_group", period_start("year")).groupBy(*SUMMARY_KEY).agg(
-        exact_mean(coverage).alias("_coverage"),
+        exact_mean(COVERAGE_VALUE, coverage).alias("_exact"),
+        F.avg(COVERAGE_VALUE).alias("_coverage"),
         F.avg("cases_per_million").alias("cases_per_million"),
         F.avg("total_pop").alias("total_pop"),
     )
@@ -61,12 +61,12 @@ def period_summary(imputed: DataFrame) -> DataFrame:
 
 
 def _summary_columns(grouped: DataFrame) -> DataFrame:
-    """Period rows from grouped means (``_coverage`` an exact decimal mean)."""
+    """Period rows from grouped means (``_exact``: mean coverage as a decimal, NULL where it has none)."""
     return grouped.select(
         "country", "code", "year_group", period_label("year_group").alias("period_label"),
-        "income_group", F.col("_coverage").cast("double").alias("pol3_immunization_rate"),
+        "income_group", F.coalesce(F.col("_exact").cast("double"), "_coverage").alias("pol3_immunization_rate"),
         "cases_per_million", "total_pop",
-        coverage_band("_coverage").alias("vaccination_category"),
+        mean_band("_exact", "_coverage").alias("vaccination_category"),
         marker_size("cases_per_million").alias("bubble_size"),
     )
 
@@ -94,28 +94,32 @@ def period_summary_from_panel(enriched: DataFrame, coverage: DataFrame,
     sums = paired.where(F.col(COVERAGE_VALUE).isNotNull()).groupBy("country").agg(
         # decimal(12,0) x decimal(20,12) is exact; the sum keeps 26 integer digits.
         F.sum(w.cast("decimal(12,0)") * exact(COVERAGE_VALUE)).alias("_sum"),
-        F.sum(w).alias("_cnt"))
-    means = sums.select("country", F.try_divide(F.col("_sum").cast("decimal(30,12)"),
-                                                F.col("_cnt").cast("decimal(20,0)"))
-                        .cast(EXACT_MEAN).alias("_country_mean"))
+        F.sum(w).alias("_cnt"), F.sum(F.when(exact(COVERAGE_VALUE).isNotNull(), w)).alias("_exact_cnt"),
+        F.sum(w * F.col(COVERAGE_VALUE)).alias("_plain_sum"))
+    exact_mean_col = F.when(F.col("_exact_cnt") == F.col("_cnt"), exact_ratio("_sum", "_cnt"))
+    means = sums.select("country", exact_mean_col.alias("_exact_mean"), F.coalesce(
+        exact_mean_col.cast("double"), F.col("_plain_sum") / F.col("_cnt")).alias("_mean"))
     rows = paired.where(
         F.col("cases_per_million").isNotNull() & F.col("code").isNotNull()
         & (F.length("code") == MAP_CODE_LENGTH) & F.col("income_group").isNotNull())
-    filled = fill_from_means(rows, means, ["country"], COVERAGE_VALUE, "_country_mean",
+    filled = fill_from_means(rows, means, ["country"], COVERAGE_VALUE, "_mean", "_exact_mean",
                              exact_col="pol3_exact", max_broadcast_rows=max_broadcast_rows)
     # decimal(9,0) x decimal(28,20) is exact in 38 digits and holds every value that EXACT_VALUE does.
     weighted_coverage = w.cast("decimal(9,0)") * F.col("pol3_exact").cast("decimal(28,20)")
-    grouped = (filled.where(F.col("pol3_exact").isNotNull())
+    grouped = (filled.where(F.col(COVERAGE_VALUE).isNotNull())
                .withColumn("year_group", period_start("year"))
                .groupBy(*SUMMARY_KEY)
                .agg(F.sum(weighted_coverage).alias("_cov_sum"),
                     F.sum(w).alias("_w_sum"),
+                    F.sum(F.when(F.col("pol3_exact").isNotNull(), w)).alias("_w_exact"),
+                    F.sum(w * F.col(COVERAGE_VALUE)).alias("_plain_sum"),
                     F.sum(w * F.col("cases_per_million")).alias("_rate_sum"),
                     F.sum(w * F.col("total_pop")).alias("_pop_sum")))
     means_row = grouped.select(
         *SUMMARY_KEY,
-        F.try_divide(F.col("_cov_sum"), F.col("_w_sum").cast("decimal(20,0)"))
-        .cast(EXACT_MEAN).alias("_coverage"),
+        F.when(F.col("_w_exact") == F.col("_w_sum"),
+               F.try_divide(F.col("_cov_sum"), F.col("_w_sum").cast("decimal(20,0)")).cast(EXACT_MEAN)).alias("_exact"),
+        (F.col("_plain_sum") / F.col("_w_sum")).alias("_coverage"),
         (F.col("_rate_sum") / F.col("_w_sum")).alias("cases_per_million"),
         (F.col("_pop_sum") / F.col("_w_sum")).alias("total_pop"),
     )
