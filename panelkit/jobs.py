@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS
+from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, materialized
 from panelkit.plans import antigens, charts, panel, periods, quality, rates, trends
 from panelkit.session import new_run_folder, shared_folder
 from panelkit.sources.publish import export_partitioned, publish_run, read_published
+from panelkit.sources.published import PublishedPanel
 from panelkit.sources.tables import PanelInputs, PanelPaths
 from panelkit.streaming import panel as streaming
 
@@ -61,6 +62,19 @@ def imputed_panel(spark: SparkSession, folder: str) -> DataFrame:
     return _imputed(spark, folder)
 
 
+def panel_from_csv(spark: SparkSession, files: PublishedPanel, output: str | None = None) -> DataFrame:
+    """The gap-filled panel from the four CSV files as published.
+
+    Also writes their income group and year rates, as the table ``group_year_rates`` in
+    ``output``. The case table is parsed once for both.
+    """
+    output = output or new_run_folder(spark, "panel_from_csv")
+    enriched = materialized(panel.enriched_panel(files.read_cases(spark), files.read_metadata(spark),
+                                                 panel.population_long(files.read_population(spark))), "enriched_panel")
+    rates.group_year_rates(enriched).write.mode("overwrite").parquet(f"{output}/group_year_rates")
+    return panel.imputed_panel(enriched, files.read_coverage(spark))
+
+
 def busiest_entity(spark: SparkSession, folder: str) -> str | None:
     """The entity with the most case rows (ties by name): the default detail view."""
     top = (_inputs(spark, folder).cases.groupBy("country").count()
