@@ -101,7 +101,8 @@ def _links(members: DataFrame, id_type: str, min_percent: int, block: int) -> Da
                             "id", "apart", F.lit(False).alias("asks"), "sketch", "shingles")
     rows = placed.where("apart").select("family", every("columns").alias("column"), part("rows").alias("row"),
                                         "id", "apart", F.lit(True).alias("asks"), "sketch", "shingles")
-    among = (columns.union(rows).groupBy("family", "column", "row")
+    # The joins above leave a family in one task; only an exchange by block spreads it.
+    among = (columns.union(rows).repartition("family", "column", "row").groupBy("family", "column", "row")
              .applyInArrow(_block_links(min_percent), f"a {id_type}, b {id_type}"))
     return to_head.union(among)
 

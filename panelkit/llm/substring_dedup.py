@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.text import mix, text_bytes, window_hashes, word_hashes
+from panelkit.operators.joins import materialized
 
 WINDOW = 35
 PERIOD = 21
@@ -39,14 +40,25 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Returns ``id_col``, ``text`` (kept words joined by one space), ``n_words``
     and ``n_removed``, one row per input row; other input columns are left out.
     Null and empty texts have no words. Repeated rows are copies of each other
-    and lose their passages. A null id is an id of its own.
+    and lose their passages. Where ids repeat or are null, the texts are first written with a
+    key for each row.
     """
     if period not in COVERS or period > window:
         raise ValueError(f"period must be one of {sorted(COVERS)} and at most {window}")
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if docs.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty():
+        return _without_repeats(docs, window, period).withColumnRenamed("id", id_col)
+    keyed = materialized(docs.withColumn("key", F.monotonically_increasing_id()), "keyed")
+    kept = _without_repeats(keyed.select(F.col("key").alias("id"), "text"), window, period).withColumnRenamed("id", "key")
+    return kept.join(keyed.select("key", F.col("id").alias(id_col)), "key").select(id_col, "text", "n_words", "n_removed")
+
+
+def _without_repeats(docs: DataFrame, window: int, period: int) -> DataFrame:
+    """:func:`drop_repeated_passages` for ``id`` and ``text``, with ids that are unique and not null."""
     anchor = window - period + 1
-    id_type = docs.schema[id_col].dataType.simpleString()
+    id_type = docs.schema["id"].dataType.simpleString()
     found = f"id {id_type}, place long, h1 long, h2 long, known boolean"
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select("id", F.coalesce("text", F.lit("")).alias("text"))
     anchors = _repeated(texts.mapInArrow(_anchor_rows(anchor, period), found))
     copies = _copies(texts)
     # Both joins below ask for this; with the condition spelled out, they share one exchange.
@@ -58,9 +70,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return packed.join(places, same, how).select("id", "text", "places")
 
     windows = _repeated(with_places(anchors, "inner").mapInArrow(_window_rows(window, anchor), found))
-    return (with_places(windows, "left")
-            .mapInArrow(_without_windows(window), f"id {id_type}, text string, n_words long, n_removed long")
-            .withColumnRenamed("id", id_col))
+    return with_places(windows, "left").mapInArrow(
+        _without_windows(window), f"id {id_type}, text string, n_words long, n_removed long")
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
