@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, materialized
-from panelkit.plans import antigens, charts, panel, periods, quality, rates, trends
+from panelkit.plans import antigens, charts, editions, maps, panel, periods, quality, rates, spellings, trends
 from panelkit.session import new_run_folder, shared_folder
 from panelkit.sources.publish import export_partitioned, publish_run, read_published
 from panelkit.sources.published import PublishedPanel
-from panelkit.sources.tables import PanelInputs, PanelPaths
+from panelkit.sources.tables import CASES, COORDINATES, COVERAGE, PanelInputs, PanelPaths, cases_working
 from panelkit.streaming import panel as streaming
 
 
@@ -121,6 +121,12 @@ def elimination_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return trends.elimination_timeline(_inputs(spark, folder).cases)
 
 
+def coverage_fill_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Per period: how far coverage filled with entity means or by interpolation lies from known values."""
+    i = _inputs(spark, folder)
+    return trends.coverage_fill_error(i.cases, i.coverage)
+
+
 def panel_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity: case and coverage years, and the years only one of the two tables has."""
     i = _inputs(spark, folder)
@@ -194,6 +200,16 @@ def geo_overlay(spark: SparkSession, folder: str) -> DataFrame:
     return periods.geo_overlay(_summary_from(i), i.coordinates)
 
 
+def nearby_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per map point: the points of other entities within 100 km in its period, and their case rates."""
+    return maps.nearby_rates(geo_overlay(spark, folder))
+
+
+def map_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Map points merged into markers per period, zoom level and tile."""
+    return maps.map_markers(geo_overlay(spark, folder))
+
+
 def period_frames(spark: SparkSession, folder: str) -> DataFrame:
     """One map animation frame per period with its area and point layers."""
     i = _inputs(spark, folder)
@@ -294,6 +310,32 @@ def quarantine_cases(spark: SparkSession, folder: str, output: str | None = None
     return quality.quarantined_view(spark.read.schema(routed.schema).parquet(f"{output}/quarantine"))
 
 
+def entity_spellings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every spelling of an area name with the one to use, and the case and coverage tables rewritten with it.
+
+    The rewritten tables go to ``output`` under their own names, so it can serve as an input folder for
+    them. Earlier output is replaced.
+    """
+    output = output or new_run_folder(spark, "entity_spellings")
+    p = PanelPaths.in_folder(folder)
+    tables = {CASES: (_raw(spark, p.cases), "entity"), COVERAGE: (_raw(spark, p.coverage), "entity"),
+              COORDINATES: (_raw(spark, p.coordinates), "country")}
+    found = spellings.entity_spellings(tables, leading=CASES)
+    for source in (CASES, COVERAGE):
+        spellings.respelled(*tables[source], found, source).write.mode("overwrite").parquet(f"{output}/{source}.parquet")
+    return found
+
+
+def edition_impact(spark: SparkSession, folder: str, current: DataFrame, revised: DataFrame) -> DataFrame:
+    """Pooled group rates that a revised case table adds, removes or changes.
+
+    Both editions have the columns of the case table; metadata and population come from ``folder``.
+    """
+    i = _inputs(spark, folder)
+    return editions.edition_impact(cases_working(current), cases_working(revised), i.metadata,
+                                   panel.population_long(i.population_wide))
+
+
 # Publishing ------------------------------------------------------------------
 
 def frames_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

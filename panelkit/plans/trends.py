@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.functions import period_label, period_start
 from panelkit.operators.stats import least_squares
 
 
@@ -73,3 +74,35 @@ def elimination_timeline(cases: DataFrame) -> DataFrame:
         F.count_if(free).alias("free_years"), F.count_if("returned").alias("returns"),
     ).select("country", (-F.col("peak.earliness")).alias("peak_year"), F.col("peak.most").alias("peak_cases"),
              "last_case_year", "free_since", "free_years", "returns")
+
+
+def coverage_fill_error(cases: DataFrame, coverage: DataFrame) -> DataFrame:
+    """How far filled-in Pol3 coverage lies from the truth, per period and way to fill it.
+
+    Every known value is hidden in turn and estimated from the entity's other known
+    values: by their mean (``entity_mean``, as in the gap-filled panel), and on the straight
+    line between the nearest known years before and after (``interpolated``; beyond the first
+    or last of them, the nearest value). A value is the mean of an entity-year's finite
+    coverage rows, and counts if the case table has that entity-year too.
+
+    Rows are reduced to entity-years before they meet, so a window holds an entity's
+    years, a number bounded by the year span.
+    """
+    known = (coverage.where(F.abs("pol3") < float("inf")).groupBy("country", "year").agg(F.avg("pol3").alias("value"))
+             .join(cases.select("country", "year").distinct().hint("shuffle_merge"), ["country", "year"], "left_semi"))
+    years = Window.partitionBy("country").orderBy("year")
+    before, after = years.rowsBetween(Window.unboundedPreceding, -1), years.rowsBetween(1, Window.unboundedFollowing)
+    point = F.struct("year", "value")
+    hidden = known.select("year", "value", F.lag(point).over(years).alias("last"), F.lead(point).over(years).alias("next"),
+                          *(F.struct(F.count("value").over(w).alias("n"), F.coalesce(F.sum("value").over(w), F.lit(0.0)).alias("sum"))
+                            .alias(name) for name, w in (("before", before), ("after", after))))
+    hidden = hidden.where(F.col("last").isNotNull() | F.col("next").isNotNull())
+    mean = (F.col("before.sum") + F.col("after.sum")) / (F.col("before.n") + F.col("after.n"))
+    share = (F.col("year") - F.col("last.year")) / (F.col("next.year") - F.col("last.year"))
+    line = F.coalesce(F.col("last.value") + (F.col("next.value") - F.col("last.value")) * share, "last.value", "next.value")
+    error = lambda name, estimate: F.struct(F.lit(name).alias("method"), (estimate - F.col("value")).alias("error"))
+    errors = hidden.select(period_start("year").alias("year_group"),
+                           F.inline(F.array(error("entity_mean", mean), error("interpolated", line))))
+    return errors.groupBy("method", "year_group").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mean_abs_error")).select(
+        "method", "year_group", period_label("year_group").alias("period_label"), "n", "bias", "mean_abs_error")
