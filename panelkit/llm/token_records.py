@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from panelkit.llm.tokens import encoder
 
 SHARD_BYTES = 64_000_000
+# A writing worker holds little else, so it can remember more words than the encoder does by itself.
+KNOWN_WORDS = 400_000
 _NO_ID = 0xFFFFFFFF
 
 
@@ -98,7 +100,7 @@ def _store(folder: str) -> tuple[pa.fs.FileSystem, str]:
 def _writer(folder: str, tokenizer: str, end_id: int, shard_bytes: int, special_names: bool):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
-        codes = encoder(tokenizer, special_names)
+        codes = encoder(tokenizer, special_names, KNOWN_WORDS)
         width = 2 if max(codes.size, end_id + 1) <= 1 << 16 else 4
         kind, end = (np.dtype(f"<u{width}"), struct.pack("<I", end_id))
         part, attempt, shard, out = TaskContext.get().partitionId(), uuid.uuid4().hex, -1, None

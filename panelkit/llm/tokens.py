@@ -19,7 +19,7 @@ _GAPS = ("  ", "\n\n", " \n", "\n ")
 # Punctuation that the tokenizers split from the word before it.
 _MARKS = ".,;:!?"
 # Different words in each of a worker's two generations, about 250 bytes each.
-MAX_PIECES = 250_000
+KNOWN_WORDS = 250_000
 # Characters encoded at a time, which bounds the lists of pieces.
 _CHUNK = 4_000_000
 # New words encoded as one text.
@@ -37,13 +37,17 @@ class Encoder:
     text are ordinary text, or with ``special_names`` their ids, as by the library's default.
     """
 
-    def __init__(self, definition: str, special_names: bool = False):
+    def __init__(self, definition: str, special_names: bool = False, known_words: int = KNOWN_WORDS):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = not special_names
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._apart = (*_GAPS, *(x.content for x in added if special_names))
+        self._most = known_words
+        # Some vocabularies know neither capitals nor what kind of blank precedes a word.
+        plain, other = (self._tokenizer.encode(t, add_special_tokens=False).ids for t in (" ab \u00e0", "\nAb\n\u00c0"))
+        self._folds = plain == other
         self._known: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
         self._words = _Words(self._tokenizer)
@@ -80,11 +84,13 @@ class Encoder:
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """Ids of different pieces. When full, words not seen since the last time are dropped."""
-        if len(self._known) > MAX_PIECES:
+        if len(self._known) > self._most:
             self._old, self._known = self._known, {}
         # The tokenizers split marks from the word before them, so words are kept without.
         words = [x if x.isalpha() else _word(x) for x in pieces]
         marks = [x[len(w):] for x, w in zip(pieces, words)]
+        if self._folds:
+            words = [_folded(w) for w in words]
         known, old, new = self._known, self._old, []
         for word in dict.fromkeys(words):
             if word not in known:
@@ -103,6 +109,12 @@ def _with_blank(piece: str) -> str:
     return piece[1:] if piece[:1] == _WHOLE else piece if piece[:1] == "\n" else " " + piece
 
 
+def _folded(piece: str) -> str:
+    """The piece without a leading mark and in lower case, unless letters need care."""
+    lower = piece.lstrip("\n" + _WHOLE).lower()
+    return lower if lower.isascii() or "\u03a3" not in piece and "\u0130" not in piece else piece
+
+
 def _word(piece: str) -> str:
     """The piece without marks at its end, if a plain word is left."""
     word = piece.rstrip(_MARKS)
@@ -153,12 +165,12 @@ class _Words:
         return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-_encoders: dict[tuple[str, bool], Encoder] = {}
+_encoders: dict[tuple, Encoder] = {}
 
 
-def encoder(definition: str, special_names: bool = False) -> Encoder:
+def encoder(definition: str, special_names: bool = False, known_words: int = KNOWN_WORDS) -> Encoder:
     """The worker's encoder for a tokenizer definition; later tasks of the worker reuse it."""
-    key = definition, special_names
+    key = definition, special_names, known_words
     if key not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         _encoders.clear()
