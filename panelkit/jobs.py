@@ -9,12 +9,16 @@ folder; by default they use a fresh folder below the cluster's shared folder
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, materialized
-from panelkit.plans import antigens, charts, editions, maps, panel, periods, quality, rates, spellings, trends
+from panelkit.plans import (antigens, charts, editions, effects, maps, outbreaks as outbreak_plans, panel, periods, quality,
+                            rates, spellings, trajectories, trends)
 from panelkit.session import new_run_folder, shared_folder
+from panelkit.sources.editions import edition_runs, record_edition
 from panelkit.sources.publish import export_partitioned, publish_run, read_published
 from panelkit.sources.published import PublishedPanel
 from panelkit.sources.tables import CASES, COORDINATES, COVERAGE, PanelInputs, PanelPaths, cases_working
@@ -210,6 +214,12 @@ def map_markers(spark: SparkSession, folder: str) -> DataFrame:
     return maps.map_markers(geo_overlay(spark, folder))
 
 
+def outbreaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases within 25 km and a year of each other, joined into outbreaks."""
+    i = _inputs(spark, folder)
+    return outbreak_plans.outbreaks(i.cases, i.coordinates)
+
+
 def period_frames(spark: SparkSession, folder: str) -> DataFrame:
     """One map animation frame per period with its area and point layers."""
     i = _inputs(spark, folder)
@@ -268,6 +278,17 @@ def approx_coverage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return periods.approx_coverage_quantiles(_summary(spark, folder))
 
 
+def trajectory_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities in five clusters of similar coverage and case rates over the periods."""
+    return trajectories.trajectory_groups(_summary(spark, folder))
+
+
+def coverage_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lag of 0 to 5 years: how case rates respond to coverage, between-entity and yearly levels taken out."""
+    i = _inputs(spark, folder)
+    return effects.coverage_effect(_enriched_from(i), i.coverage)
+
+
 # Input checks ----------------------------------------------------------------
 
 def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,6 +357,19 @@ def edition_impact(spark: SparkSession, folder: str, current: DataFrame, revised
                                    panel.population_long(i.population_wide))
 
 
+def edition_history(spark: SparkSession, editions: Sequence[DataFrame], output: str | None = None) -> DataFrame:
+    """Record further editions of the case table, in order; return which editions hold which rows.
+
+    ``output`` is the folder of the history. Any edition can be read back from it with
+    :func:`panelkit.sources.editions.read_edition`.
+    """
+    output = output or new_run_folder(spark, "edition_history")
+    tables = [cases_working(e) for e in editions]
+    for table in tables:
+        record_edition(spark, output, table)
+    return edition_runs(spark, output, tables[0])
+
+
 # Publishing ------------------------------------------------------------------
 
 def frames_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
