@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.text import with_other_columns
-from panelkit.operators.joins import materialized, row_count_at_most
+from panelkit.operators.joins import materialized, possible_matches, row_count_at_most
 
 
 class SecretRule(NamedTuple):
@@ -60,11 +60,12 @@ def update_ledger(versions: DataFrame, ledger: str, text_col: str = "text",
         contents.select("blob").distinct().select("blob", current.alias("rule")).select("blob", "rule.*")
         .join(scanned, ["blob", "kind", "version"], "left_anti"), "unseen")
     kinds = unseen.groupBy("blob").agg(F.collect_set("kind").alias("kinds"))
+    # Either way, known texts are left out where they are read.
     if row_count_at_most(kinds, max_broadcast_rows):
-        # Few new contents: known texts are left out where they are read.
         new = contents.join(F.broadcast(kinds), "blob").dropDuplicates(["blob"])
     else:
-        new = contents.dropDuplicates(["blob"]).join(kinds, "blob")
+        new = (possible_matches(contents, kinds, "blob").where("possible").drop("possible")
+               .dropDuplicates(["blob"]).join(kinds, "blob"))
     matches = new.select("blob", F.explode(F.concat(*(
         F.when(F.array_contains("kinds", r.kind) & F.col("text").rlike(r.pattern), _matches(F.col("text"), r))
         .otherwise(F.array()) for r in rules))).alias("m")).select("blob", "m.*")
