@@ -8,6 +8,7 @@ without moving texts. Call the operators themselves for texts, spans and files.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from panelkit.llm.language_id import fit_language_model, identify_languages
 from panelkit.llm.line_dedup import drop_shared_lines
 from panelkit.llm.near_duplicates import near_duplicate_components
 from panelkit.llm.packing import pack_documents
-from panelkit.llm.quality_cascade import (STYLE_RULES, duplicate_lines, first_rejection, let, order_rules,
+from panelkit.llm.quality_cascade import (STYLE_RULES, Rule, duplicate_lines, first_rejection, let, order_rules,
                                           repeated_words, symbols, word_chars, words_of)
 from panelkit.llm.secret_ledger import secret_findings
 from panelkit.llm.sharding import shard_rows
@@ -37,10 +38,14 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: secrets by kind, and where they lie (kind:start:end)."""
+def secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Per document: secrets by kind, and where they lie (kind:start:end).
+
+    ``ledger`` is the folder that remembers scanned contents. With the one of an earlier run, only
+    contents new since then are scanned; by default a fresh one is opened.
+    """
     found = secret_findings(_read(spark, folder, "documents").select("doc_id", "text"),
-                            new_run_folder(spark, "secret_ledger"))
+                            ledger or new_run_folder(spark, "secret_ledger"))
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = F.array_join(F.transform("spans", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return (found.select(F.col("row.doc_id").alias("doc_id"), count("assign"), count("access"), count("hex"),
@@ -94,20 +99,27 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("contaminated", F.col("n_hit") > 0))
 
 
-def quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the measures behind the quality rules, and whether the cascade keeps it."""
+def quality(spark: SparkSession, folder: str, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Per document: the measures behind the quality rules, and whether the cascade keeps it.
+
+    ``rejected_by`` names the first rule that rejects the document. Style rules run only where the
+    base rules pass, by default in the order measured on a sample. As measured times vary, a document that several
+    style rules reject may name another one in the next run; pass ``rules`` to fix their order.
+    """
     docs = _read(spark, folder, "documents")
-    rules = order_rules(docs, STYLE_RULES)
+    rules = order_rules(docs, STYLE_RULES) if rules is None else rules
     text, words = F.col("text"), F.col("words")
     measured = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                 .select("doc_id", "text", words_of(text).alias("words"))
-                .select("doc_id", F.size("words").cast("long").alias("n_words"), word_chars(words).alias("word_chars"),
+                .select("doc_id", "text", "words", F.size("words").cast("long").alias("n_words"), word_chars(words).alias("word_chars"),
                         symbols(text).alias("n_symbols"), duplicate_lines(text).alias("n_dup_lines"),
-                        repeated_words(words).alias("n_repeat_words"), first_rejection(text, words, rules).alias("style")))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (measured.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & F.col("style").isNull())
-            .withColumnRenamed("style", "rejected_by"))
+                        repeated_words(words).alias("n_repeat_words")))
+    rejected_by = (F.when(F.col("n_words") < 20, "few_words")
+                   .when(100 * F.col("n_repeat_words") > 30 * F.col("n_words"), "repeated_words")
+                   .otherwise(first_rejection(text, words, rules)))
+    return (measured.withColumn("rejected_by", rejected_by).drop("text", "words")
+            .withColumn("base_failed", F.coalesce(F.col("rejected_by").isin("few_words", "repeated_words"), F.lit(False)))
+            .withColumn("kept", F.col("rejected_by").isNull()))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
