@@ -412,7 +412,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, output: str | None = Non
                                               max_broadcast_rows), "_enriched_panel")
         gyr = write(rates.group_year_rates(enriched), "group_year_rates")
         write(charts.stacked_series(gyr), "stacked_series")
-        imputed = write(panel.imputed_panel(enriched, i.coverage, max_broadcast_rows, keep_exact=True),
+        imputed = write(panel.imputed_panel(enriched, i.coverage, keep_exact=True),
                         "_imputed_panel_exact")
         write(imputed.select(*panel.IMPUTED_COLUMNS), "imputed_panel")
         summary = write(periods.period_summary(imputed), "period_summary")

@@ -1,20 +1,13 @@
-"""Gap filling with group means, computed without a window over whole groups.
-
-A window partitioned by entity would put each entity, however large, in one
-task. Instead the means come from narrow per-key aggregates (partial on the
-map side, so hot keys shrink before the shuffle) and are joined back.
-"""
+"""Gap filling with group means, taken over the rows that a join would pair."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import exact
-from panelkit.functions.columns import EXACT_MEAN
-from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialized
+from panelkit.functions import exact, exact_ratio
 
 
 def pairing_weights(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str,
@@ -51,21 +44,33 @@ def pairing_weights(left: DataFrame, right: DataFrame, keys: Sequence[str], valu
     )
 
 
-def fill_from_means(df: DataFrame, means: DataFrame, by: Sequence[str], column: str,
-                    mean_col: str, exact_mean_col: str, exact_col: str | None = None,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Replace NULLs in ``column`` with the group's mean; observed values never change.
+def with_group_means(df: DataFrame, right: DataFrame, group: str, key: str, value: str, each: bool = False) -> DataFrame:
+    """``df`` with what a left join to ``right`` on (``group``, ``key``) would pair each row with, and its group's mean.
+
+    A row whose key has ``_m`` rows in ``right`` appears ``max(_m, 1)`` times in the joined table, ``_c``
+    of them with a ``value``. ``_s`` is their exact decimal sum, ``_e`` the number of values in it and
+    ``_p`` the plain sum of all. ``_mean`` is the mean of the group's values over the joined table and
+    ``_exact_mean`` its exact decimal (NULL where it has none). With ``each``, ``_values`` lists
+    the row's values. A NULL key matches nothing.
 
-    ``means`` holds one row per group: ``mean_col``, and ``exact_mean_col`` with its
-    exact decimal (NULL where it has none). It is
-    written once to the shared folder, then broadcast if its row count is
-    within the bound; otherwise the join shuffles and AQE splits skewed
-    groups. With ``exact_col``, the filled values are also kept as exact
-    decimals in that column, for means taken further on.
+    Both tables are dealt out by group together, once. Rows of a group then lie side by side, and
+    both the pairing and the means are read off them, so neither table is moved again or written.
+    A group is gone through in one task, in a single sorted pass that can spill to disk.
     """
-    means = bounded_broadcast(materialized(means, "group_means"), max_broadcast_rows)
-    joined = df.join(means, list(by), "left")
-    if exact_col:
-        joined = joined.withColumn(
-            exact_col, F.when(F.col(column).isNotNull(), exact(column).cast(EXACT_MEAN)).otherwise(F.col(exact_mean_col)))
-    return joined.withColumn(column, F.coalesce(column, mean_col)).drop(mean_col, exact_mean_col)
+    both = df.withColumn("_left", F.lit(True)).unionByName(
+        right.where(F.col(group).isNotNull() & F.col(key).isNotNull()).select(group, key, F.col(value).alias("_value"), F.lit(False).alias("_left")),
+        allowMissingColumns=True)
+    same_key, same_group = Window.partitionBy(group, key), Window.partitionBy(group)
+    paired = both.repartition(group).withColumn("_exact", exact("_value")).select(
+        *df.columns, "_left",
+        F.count_if(~F.col("_left")).over(same_key).alias("_m"),
+        F.count("_value").over(same_key).alias("_c"),
+        F.sum("_exact").over(same_key).alias("_s"),
+        F.count("_exact").over(same_key).alias("_e"),
+        F.sum("_value").over(same_key).alias("_p"),
+        *([F.collect_list("_value").over(same_key).alias("_values")] if each else []),
+    ).where("_left").drop("_left")
+    sums = paired.withColumns({f"_group{c}": F.sum(c).over(same_group) for c in ("_s", "_c", "_e", "_p")})
+    return (sums.withColumn("_exact_mean", F.when(F.col("_group_e") == F.col("_group_c"), exact_ratio("_group_s", "_group_c")))
+            .withColumn("_mean", F.coalesce(F.col("_exact_mean").cast("double"), F.try_divide("_group_p", "_group_c")))
+            .drop("_group_s", "_group_c", "_group_e", "_group_p"))

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import exact_mean, exact_ratio, per_million
-from panelkit.operators.impute import fill_from_means, pairing_weights
-from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join, materialized
+from panelkit.functions import exact, exact_ratio, per_million
+from panelkit.functions.columns import EXACT_MEAN
+from panelkit.operators.impute import pairing_weights, with_group_means
+from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from panelkit.operators.reshape import unpivot_years
 
 ENRICHED_COLUMNS = ["country", "code", "year", "num_cases", "region", "income_group",
@@ -60,46 +61,33 @@ def pol3_coverage(coverage: DataFrame) -> DataFrame:
     return coverage.select("country", "year", F.col("pol3").alias(COVERAGE_VALUE))
 
 
-def imputed_panel(enriched: DataFrame, coverage: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                  keep_exact: bool = False) -> DataFrame:
+def imputed_panel(enriched: DataFrame, coverage: DataFrame, keep_exact: bool = False) -> DataFrame:
     """The enriched panel with Pol3 coverage attached by exact name and year, gaps filled.
 
     Each panel row pairs with every coverage row of its (country, year), so
     repeated coverage keys repeat it; an unmatched row is kept once with a
     NULL rate. NULL rates then take the country's mean over the paired rows;
-    a country with no rate keeps its NULLs. The pairing and the means are
-    written to the shared folder (the means are also size-checked). With
-    ``keep_exact`` the result also carries ``pol3_exact``, the same coverage
+    a country with no rate keeps its NULLs. Both tables cross the network once,
+    dealt out by country. With ``keep_exact`` the result also carries ``pol3_exact``, the same coverage
     as an exact decimal (NULL where it has none), which
     :func:`panelkit.plans.periods.period_summary` averages without rounding drift.
     """
-    # Both sides grow with the data: plan a shuffle join even when a file-size
-    # estimate would call the coverage side small. The pairing is written
-    # once; the entity means and the filled rows both read it, so the inputs
-    # are scanned and shuffled once.
-    paired = materialized(
-        enriched.join(pol3_coverage(coverage).hint("shuffle_merge"), ["country", "year"], "left"),
-        "imputed_pairing")
-    means = paired.where(F.col(COVERAGE_VALUE).isNotNull()).groupBy("country").agg(
-        exact_mean(COVERAGE_VALUE).alias("_exact_mean"), F.avg(COVERAGE_VALUE).alias("_mean"))
-    means = means.withColumn("_mean", F.coalesce(F.col("_exact_mean").cast("double"), "_mean"))
-    filled = fill_from_means(paired, means, ["country"], COVERAGE_VALUE, "_mean", "_exact_mean",
-                             exact_col=COVERAGE_EXACT if keep_exact else None,
-                             max_broadcast_rows=max_broadcast_rows)
-    return filled.select(*IMPUTED_COLUMNS, *([COVERAGE_EXACT] if keep_exact else []))
-
-
-def entity_panel_lookup(enriched: DataFrame, coverage: DataFrame, name: str,
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    paired = with_group_means(enriched.select(*ENRICHED_COLUMNS), pol3_coverage(coverage), "country", "year", COVERAGE_VALUE, each=True)
+    gaps = (F.greatest("_m", F.lit(1)) - F.col("_c")).cast("int")
+    rows = paired.withColumn("_value", F.explode(F.concat("_values", F.array_repeat(F.lit(None).cast("double"), gaps))))
+    exact_value = F.when(F.col("_value").isNotNull(), exact("_value").cast(EXACT_MEAN)).otherwise(F.col("_exact_mean"))
+    return rows.select(*ENRICHED_COLUMNS, F.coalesce("_value", "_mean").alias(COVERAGE_VALUE),
+                       *([exact_value.alias(COVERAGE_EXACT)] if keep_exact else []))
+
+
+def entity_panel_lookup(enriched: DataFrame, coverage: DataFrame, name: str) -> DataFrame:
     """All imputed-panel rows of one entity, matched exactly (no trimming or case folding).
 
     The name filter is applied to both inputs first, so the scans skip other
     entities' row groups and the entity's mean is computed from its rows only.
     """
     wanted = F.col("country") == F.lit(name)
-    return imputed_panel(enriched.where(wanted), coverage.where(wanted),
-                         max_broadcast_rows=max_broadcast_rows)
+    return imputed_panel(enriched.where(wanted), coverage.where(wanted))
 
 
 def imputation_audit(enriched: DataFrame, coverage: DataFrame) -> DataFrame:

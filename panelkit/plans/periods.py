@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import (exact, exact_mean, exact_ratio, marker_size, mean_band, period_label,
-                                period_start, round_half_even)
+from panelkit.functions import exact_mean, marker_size, mean_band, period_label, period_start, round_half_even
 from panelkit.functions.columns import EXACT_MEAN
-from panelkit.operators.impute import fill_from_means
+from panelkit.operators.impute import with_group_means
 from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join, materialized
 from panelkit.operators.ordering import global_position, top_k_per_group
 from panelkit.operators.reshape import nest
@@ -71,54 +70,37 @@ def _summary_columns(grouped: DataFrame) -> DataFrame:
     )
 
 
-def period_summary_from_panel(enriched: DataFrame, coverage: DataFrame,
-                              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def period_summary_from_panel(enriched: DataFrame, coverage: DataFrame) -> DataFrame:
     """The same rows as ``period_summary(imputed_panel(enriched, coverage))``, built leaner.
 
-    Coverage rows are first reduced to one row per (country, year, value)
-    with a count, so copies of a row collapse on the map side before the
-    shuffle, and the count rides along as a weight instead of repeating
-    panel rows: however many copies a key holds, the join emits one row per
-    distinct value. Weighted means equal the plain means over the repeated
-    rows; the coverage mean is still summed exactly.
+    Panel rows are not repeated for each coverage row of their key: they are weighted by the number, and
+    coverage comes as the sum of the observed values and the country's mean for the others. Weighted
+    means equal the plain means over the repeated rows; the coverage mean is still summed
+    exactly. Both tables cross the network once, dealt out by country, and all groupings follow in place.
     """
-    values = (pol3_coverage(coverage).groupBy("country", "year", COVERAGE_VALUE)
-              .agg(F.count(F.lit(1)).alias("_w")))
-    # The pairing of every panel row is written once, with only the columns
-    # used here: the entity means (over all rows) and the summary (over the
-    # map rows) both read it, so the inputs are scanned and shuffled once.
-    paired = materialized(
-        enriched.select("country", "code", "year", "income_group", "cases_per_million", "total_pop")
-        .join(values.hint("shuffle_merge"), ["country", "year"], "left"), "summary_pairing")
-    w = F.coalesce(F.col("_w"), F.lit(1))
-    sums = paired.where(F.col(COVERAGE_VALUE).isNotNull()).groupBy("country").agg(
-        # decimal(12,0) x decimal(20,12) is exact; the sum keeps 26 integer digits.
-        F.sum(w.cast("decimal(12,0)") * exact(COVERAGE_VALUE)).alias("_sum"),
-        F.sum(w).alias("_cnt"), F.sum(F.when(exact(COVERAGE_VALUE).isNotNull(), w)).alias("_exact_cnt"),
-        F.sum(w * F.col(COVERAGE_VALUE)).alias("_plain_sum"))
-    exact_mean_col = F.when(F.col("_exact_cnt") == F.col("_cnt"), exact_ratio("_sum", "_cnt"))
-    means = sums.select("country", exact_mean_col.alias("_exact_mean"), F.coalesce(
-        exact_mean_col.cast("double"), F.col("_plain_sum") / F.col("_cnt")).alias("_mean"))
+    paired = with_group_means(enriched.select("country", "code", "year", "income_group", "cases_per_million", "total_pop"),
+                              pol3_coverage(coverage), "country", "year", COVERAGE_VALUE)
     rows = paired.where(
-        F.col("cases_per_million").isNotNull() & F.col("code").isNotNull()
+        F.col("_mean").isNotNull() & F.col("cases_per_million").isNotNull() & F.col("code").isNotNull()
         & (F.length("code") == MAP_CODE_LENGTH) & F.col("income_group").isNotNull())
-    filled = fill_from_means(rows, means, ["country"], COVERAGE_VALUE, "_mean", "_exact_mean",
-                             exact_col="pol3_exact", max_broadcast_rows=max_broadcast_rows)
+    w = F.greatest("_m", F.lit(1))
+    gaps = w - F.col("_c")
     # decimal(9,0) x decimal(28,20) is exact in 38 digits and holds every value that EXACT_VALUE does.
-    weighted_coverage = w.cast("decimal(9,0)") * F.col("pol3_exact").cast("decimal(28,20)")
-    grouped = (filled.where(F.col(COVERAGE_VALUE).isNotNull())
-               .withColumn("year_group", period_start("year"))
+    filled = F.when(gaps > 0, gaps.cast("decimal(9,0)") * F.col("_exact_mean").cast("decimal(28,20)"))
+    grouped = (rows.withColumn("year_group", period_start("year"))
                .groupBy(*SUMMARY_KEY)
-               .agg(F.sum(weighted_coverage).alias("_cov_sum"),
+               .agg(F.sum("_s").alias("_observed"), F.sum(filled).alias("_filled"),
                     F.sum(w).alias("_w_sum"),
-                    F.sum(F.when(F.col("pol3_exact").isNotNull(), w)).alias("_w_exact"),
-                    F.sum(w * F.col(COVERAGE_VALUE)).alias("_plain_sum"),
+                    F.sum(F.col("_e") + F.when(F.col("_exact_mean").isNotNull(), gaps).otherwise(0)).alias("_w_exact"),
+                    F.sum(F.coalesce("_p", F.lit(0.0)) + F.when(gaps > 0, gaps * F.col("_mean")).otherwise(0.0)).alias("_plain_sum"),
                     F.sum(w * F.col("cases_per_million")).alias("_rate_sum"),
                     F.sum(w * F.col("total_pop")).alias("_pop_sum")))
+    # One digit less than a decimal can have, so that the sum of both keeps all places.
+    part = lambda c: F.coalesce(F.col(c).cast("decimal(37,20)"), F.lit(0).cast("decimal(37,20)"))
     means_row = grouped.select(
         *SUMMARY_KEY,
         F.when(F.col("_w_exact") == F.col("_w_sum"),
-               F.try_divide(F.col("_cov_sum"), F.col("_w_sum").cast("decimal(20,0)")).cast(EXACT_MEAN)).alias("_exact"),
+               F.try_divide(part("_observed") + part("_filled"), F.col("_w_sum").cast("decimal(20,0)")).cast(EXACT_MEAN)).alias("_exact"),
         (F.col("_plain_sum") / F.col("_w_sum")).alias("_coverage"),
         (F.col("_rate_sum") / F.col("_w_sum")).alias("cases_per_million"),
         (F.col("_pop_sum") / F.col("_w_sum")).alias("total_pop"),

@@ -161,7 +161,7 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
             seen_cases = stored("cases", STATE_CASES_SCHEMA)
             seen_coverage = stored("coverage", STATE_COVERAGE_SCHEMA)
             enriched = enriched_panel(seen_cases, metadata, population, max_broadcast_rows)
-            fresh = period_summary_from_panel(enriched, seen_coverage, max_broadcast_rows)
+            fresh = period_summary_from_panel(enriched, seen_coverage)
             if batch_id > 0:
                 previous = latest_version(spark, output)
                 fresh = previous.join(touched, ["country"], "left_anti").unionByName(fresh)

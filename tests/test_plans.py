@@ -73,3 +73,8 @@ def test_rows_are_reduced_before_every_shuffle(spark, data_dir, name):
     assert shuffles
     for i in shuffles:
         assert "HashAggregate" in lines[i + 1], f"{name}: {lines[i].strip()} is fed by {lines[i + 1].strip()}"
+
+
+@pytest.mark.parametrize("name", ["imputed_panel", "period_summary"])
+def test_cases_and_coverage_cross_the_network_once(spark, data_dir, name):
+    assert plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).count("Exchange hashpartitioning") == 1
