@@ -74,13 +74,14 @@ def read_headed_csv(spark: SparkSession, path: str, columns: dict[str, tuple[str
     return reduce(DataFrame.union, map(typed, groups))
 
 
-def write_headed_csv(df: DataFrame, path: str) -> None:
+def write_headed_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write ``df`` as headed CSV files under ``path``, replacing earlier output.
 
     Fields holding commas, quotes or line breaks are quoted with inner quotes
     doubled; NULL is an empty field, and leading or trailing spaces are kept.
+    With a ``compression`` such as ``gzip``, each file is read back by a single task.
     """
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("overwrite").option("header", True).option("compression", compression)
      .option("quote", '"').option("escape", '"').option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

@@ -1,5 +1,7 @@
 """Headed CSV reads bind by header name and keep text intact."""
 
+from pathlib import Path
+
 from panelkit.sources.csv import read_headed_csv, write_headed_csv
 
 HEADERS = {"entity": ("country", "string"), "code": ("code", "string"),
@@ -38,3 +40,14 @@ def test_binds_by_name_and_reads_missing_tokens(spark, scratch):
     back = read_headed_csv(spark, path, cols, multiline=True).orderBy("year").collect()
     assert [tuple(r) for r in back] == [('Alba "A"', "ALB", 1980, None), ("Brio\nB", None, 1981, 2.5),
                                         ("Cora", None, 1982, None)]
+
+
+def test_compressed_files_hold_the_same_rows(spark, scratch):
+    df = spark.range(20_000).selectExpr("concat('area, ', id % 7) AS name", "CAST(id AS double) AS n")
+    size = {}
+    for how in ("none", "gzip"):
+        write_headed_csv(df, f"{scratch}/{how}", compression=how)
+        back = read_headed_csv(spark, f"{scratch}/{how}", {"name": ("name", "string"), "n": ("n", "double")}, multiline=True)
+        assert back.exceptAll(df).isEmpty() and back.count() == 20_000
+        size[how] = sum(f.stat().st_size for f in Path(f"{scratch}/{how}").glob("part-*"))
+    assert size["gzip"] * 3 < size["none"]
