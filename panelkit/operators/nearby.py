@@ -16,11 +16,12 @@ def on_the_map(lat: str = "lat", lon: str = "lon") -> Column:
     return F.coalesce(F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180), F.lit(False))
 
 
-def nearby_places(places: DataFrame, km: float, by: Sequence[str], lat: str = "lat", lon: str = "lon") -> DataFrame:
+def nearby_places(places: DataFrame, km: float, by: Sequence[str], lat: str = "lat", lon: str = "lon",
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Pairs of places that lie at most ``km`` apart along the great circle and share the ``by`` columns.
 
-    Returns ``by``, ``lat`` and ``lon``, and the other place as a struct ``near`` of all its
-    columns. Every pair comes in both orders, and each place with itself. Places must be
+    Returns ``by``, ``lat``, ``lon`` and the ``keep`` columns, and the other place as a struct ``near`` of
+    all its columns. Every pair comes in both orders, and each place with itself. Places must be
     ``on_the_map``; pass different ones, as a place given twice is paired with itself twice more.
 
     The sphere is cut into cells about ``km`` high and wide. Each place looks in its own cell
@@ -29,13 +30,13 @@ def nearby_places(places: DataFrame, km: float, by: Sequence[str], lat: str = "l
     line, and a circle that holds a pole touches all cells around it.
     """
     grid = _Grid(km)
-    here = places.select(*by, lat, lon, grid.row(lat).alias("_row")).withColumn("_column", grid.column(lon, "_row"))
+    here = places.select(*by, lat, lon, *keep, grid.row(lat).alias("_row")).withColumn("_column", grid.column(lon, "_row"))
     there = (places.select(*by, F.struct("*").alias("near"))
              .withColumn("_row", F.explode(grid.rows_touched(f"near.{lat}")))
              .withColumn("_column", F.explode(grid.columns_touched(f"near.{lat}", f"near.{lon}", "_row"))))
     # Both sides grow with the data; a crowded cell makes a skewed partition, which AQE splits.
     pairs = here.join(there.hint("shuffle_merge"), [*by, "_row", "_column"])
-    return pairs.where(within(km, lat, lon, f"near.{lat}", f"near.{lon}")).select(*by, lat, lon, "near")
+    return pairs.where(within(km, lat, lon, f"near.{lat}", f"near.{lon}")).select(*by, lat, lon, *keep, "near")
 
 
 def within(km: float, lat: str, lon: str, other_lat: str, other_lon: str) -> Column:

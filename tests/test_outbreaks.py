@@ -5,6 +5,8 @@ import random
 
 import pytest
 
+from panelkit.operators.components import connected_components
+from panelkit.plans import outbreaks as plan
 from panelkit.plans.outbreaks import outbreaks
 from tests.test_maps import EDGES, km
 
@@ -43,3 +45,12 @@ def test_outbreaks(spark, distance):
 def test_no_cases(spark):
     empty = spark.createDataFrame([], "country string, year int, num_cases double")
     assert outbreaks(empty, spark.createDataFrame([("A", 0.0, 0.0)], "country string, lat double, lon double")).count() == 0
+
+
+def test_years_without_a_break_are_linked_once(spark, monkeypatch):
+    links = []
+    monkeypatch.setattr(plan, "connected_components", lambda edges: links.append(edges.count()) or connected_components(edges))
+    cases = spark.createDataFrame([(e, y, 1.0) for e in "AB" for y in range(1980, 2010)], "country string, year int, num_cases double")
+    places = spark.createDataFrame([("A", 0.0, 0.0), ("B", 0.2, 0.0)], "country string, lat double, lon double")
+    assert list(map(tuple, outbreaks(cases, places).collect())) == [(1980, "A", 2009, 2, 60, 60.0)]
+    assert links == [1]
