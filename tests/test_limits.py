@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from panelkit import jobs
 from panelkit.operators.joins import possible_matches, selective_join
-from panelkit.operators.reshape import dense_grid
+from panelkit.operators.reshape import dense_grid, packed_groups
 from panelkit.sources.publish import export_partitioned
 from panelkit.sources.tables import PanelPaths
 from tests.golden import write_golden
@@ -54,3 +54,14 @@ def test_selective_join_moves_few_other_rows(spark):
         got, expected = selective_join(rows, keys, "id", how, max_broadcast_rows=0), rows.join(keys, "id", how)
         assert got.columns == expected.columns and got.count() == expected.count() > 0
         assert got.exceptAll(expected).isEmpty()
+
+
+def test_large_groups_are_packed_in_order(spark):
+    rows = spark.range(50_000).selectExpr("IF(id % 5 = 0, NULL, CAST(id % 5 AS INT)) AS g", "(id * 7919) % 50000 AS n")
+    rows = rows.withColumns({"all": F.struct("n"), "some": F.when(F.col("g") > 2, F.struct("n"))})
+    packed = {r.g: r for r in packed_groups(rows, "g", along=[], lists=["all", "some"], sort_by=["n"], at_once=2).collect()}
+    assert packed.keys() == {None, 1, 2, 3, 4}
+    for g, row in packed.items():
+        expected = sorted(i * 7919 % 50000 for i in range(g or 0, 50_000, 5))
+        assert [e.n for e in row["all"]] == expected
+        assert [e.n for e in row["some"]] == (expected if (g or 0) > 2 else [])
