@@ -32,9 +32,10 @@ def coverage_effect(enriched: DataFrame, coverage: DataFrame, max_lag: int = MAX
     nothing = F.lit(None).cast("double")
     values = enriched.select("country", "year", finite("cases_per_million").alias("rate"), nothing.alias("coverage")).unionAll(
         coverage.select("country", "year", nothing, finite("pol3")))
-    yearly = materialized(values.where("year IS NOT NULL").groupBy("country", "year").agg(
-        F.avg("rate").alias("rate"), F.avg("coverage").alias("coverage")), "entity_years")
-    years = sorted(distinct_headings(yearly, "year"))
+    years = sorted(distinct_headings(enriched.select("year").unionAll(coverage.select("year")), "year"))
+    # Dealt out by entity once; both groupings follow in place.
+    yearly = values.where("year IS NOT NULL").repartition("country").groupBy("country", "year").agg(
+        F.avg("rate").alias("rate"), F.avg("coverage").alias("coverage"))
     by_year = F.map_from_entries(F.collect_list(F.struct("year", F.struct("rate", "coverage"))))
     series = lambda c: F.transform(F.array(*map(F.lit, years)).cast("array<int>"), lambda y: F.col("by_year")[y][c]).alias(c)
     entities = materialized(yearly.groupBy("country").agg(by_year.alias("by_year")).select(series("rate"), series("coverage")), "entities")

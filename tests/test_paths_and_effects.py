@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 
 from panelkit.operators.clusters import clustered
+from panelkit.operators.joins import materialized
+from panelkit.plans import effects
 from panelkit.plans.effects import coverage_effect
 from panelkit.plans.trajectories import trajectory_groups
+from tests.test_plans import plan_text
 
 
 def squares(points):
@@ -77,3 +80,16 @@ def test_effect_equals_a_fit_with_indicators(spark, entities, shift):
     got = coverage_effect(table(rates, "cases_per_million", [None, math.inf]), table(coverage, "pol3", [None, -math.inf])).collect()
     assert {r.lag: tuple(r)[1:] for r in got} == {lag: fit for lag in range(6) if (fit := by_dummies(rates, coverage, lag))}
     assert len(got) == len({r.lag for r in got})
+
+
+def test_entities_are_dealt_out_once(spark, monkeypatch):
+    shuffles = {}
+
+    def counted(df, label):
+        shuffles[label] = plan_text(df).count("Exchange hashpartitioning")
+        return materialized(df, label)
+
+    monkeypatch.setattr(effects, "materialized", counted)
+    rows = spark.createDataFrame([("a", 1980, 1.0), ("a", 1981, 2.0)], "country string, year int, value double")
+    coverage_effect(rows.withColumnRenamed("value", "cases_per_million"), rows.withColumnRenamed("value", "pol3"))
+    assert shuffles == {"entities": 1, "remainders": 0}
