@@ -21,18 +21,11 @@ CHANGES = "changes"
 def record_edition(spark: SparkSession, root: str, rows: DataFrame) -> int:
     """Bring the history in ``root`` up to date with the next edition; return its number, from 1.
 
-    Rows are the same when all columns are, NULL equal to NULL. Only changes are written. The newest
-    edition's rows are counted and then meet the counts of the last one in a single grouping.
+    Rows are the same when all columns are, NULL equal to NULL. Only changes are written.
     """
     runs = committed_runs(spark, root)
     edition = len(runs) + 1
-    columns = rows.columns
-    now = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("now")).withColumn("before", F.lit(0).cast("long"))
-    if runs:
-        last = _changes(spark, root, runs, rows).groupBy(*columns).agg(F.max_by("copies", "edition").alias("before"))
-        now = now.unionByName(last.withColumn("now", F.lit(0).cast("long")))
-    changed = (now.groupBy(*columns).agg(F.sum("now").alias("copies"), F.sum("before").alias("before"))
-               .where("copies <> before").select(*columns, "copies", F.lit(edition).alias("edition")))
+    changed = changed_rows(rows, _changes(spark, root, runs, rows) if runs else None, edition)
 
     def build(run: str) -> list[str]:
         changed.write.parquet(f"{run}/{CHANGES}")
@@ -42,6 +35,24 @@ def record_edition(spark: SparkSession, root: str, rows: DataFrame) -> int:
     return edition
 
 
+def changed_rows(rows: DataFrame, changes: DataFrame | None, edition: int) -> DataFrame:
+    """Rows that ``edition`` holds more or fewer times than the one before, with ``copies`` and ``edition``.
+
+    ``changes`` are those of all earlier editions. They meet the new rows in a single grouping, dealt out by
+    the first column: similar rows stay together and take little room on the way and in the files. All rows
+    with one value there, copies included, pass through one task, which counts them as they come.
+    """
+    columns = rows.columns
+    both = rows.select(*columns, F.lit(1).cast("long").alias("copies"), F.lit(edition).alias("edition"))
+    if changes is not None:
+        both = both.unionByName(changes)
+    is_new = F.col("edition") == edition
+    held = both.repartition(columns[0]).groupBy(*columns).agg(
+        F.count_if(is_new).alias("now"), F.coalesce(F.max_by("copies", F.when(~is_new, F.col("edition"))), F.lit(0)).alias("before"))
+    return (held.where("now <> before").select(*columns, F.col("now").alias("copies"), F.lit(edition).alias("edition"))
+            .sortWithinPartitions(*columns))
+
+
 def edition_runs(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
     """One row per different row and longest run of editions that hold it equally often.
 
@@ -53,7 +64,7 @@ def edition_runs(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
         raise FileNotFoundError(f"no edition recorded under {root}")
     # A row has at most one change per edition.
     later = F.lead("edition").over(Window.partitionBy(*like.columns).orderBy("edition"))
-    return (_changes(spark, root, runs, like).withColumn("last_edition", later - 1).where("copies > 0")
+    return (_changes(spark, root, runs, like).repartition(like.columns[0]).withColumn("last_edition", later - 1).where("copies > 0")
             .select(*like.columns, "copies", F.col("edition").alias("first_edition"), "last_edition"))
 
 

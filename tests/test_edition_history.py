@@ -2,7 +2,8 @@
 
 import pytest
 
-from panelkit.sources.editions import edition_runs, read_edition, record_edition
+from panelkit.sources.editions import changed_rows, edition_runs, read_edition, record_edition
+from tests.test_plans import plan_text
 
 # Made-up rows: repeats, nulls and NaN.
 NAN = float("nan")
@@ -38,3 +39,9 @@ def test_an_equal_edition_stores_nothing_and_a_failed_one_is_ignored(spark, scra
     record_edition(spark, scratch, rows.repartition(3))
     assert sorted(map(str, edition_runs(spark, scratch, rows).collect())) == before
     assert spark.read.parquet(f"{scratch}/runs/*/changes").where("edition = 2 AND copies <> 9").count() == 0
+
+
+def test_an_edition_meets_the_history_in_one_shuffle(spark):
+    rows = spark.createDataFrame(EDITIONS[0], "country string, code int, num_cases double")
+    changed = changed_rows(rows, rows.limit(1).selectExpr("*", "1L copies", "1 edition"), 2)
+    assert plan_text(changed).count("Exchange hashpartitioning") == 1
