@@ -18,10 +18,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS
+from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from panelkit.plans.panel import enriched_panel, population_long
 from panelkit.plans.periods import SUMMARY_COLUMNS, period_summary_from_panel
 from panelkit.plans.quality import quarantined_view, route_cases
@@ -118,9 +118,10 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
     and period row of that entity. Each batch therefore (1) stores its raw
     rows under ``state`` by batch id and entity bucket, (2) recomputes the
     summary of the entities it touched from all their stored rows, reading
-    only their buckets (the semi-join on the bucket column lets Spark prune
-    the others), and (3) publishes the newest version without those entities
-    plus their new rows. A replayed batch replaces the same entities with the
+    only their buckets, and (3) publishes the newest version without those entities
+    plus their new rows. A batch that touches more entities than can be
+    broadcast renews its buckets whole, so stored rows need not be moved to
+    pick entities. A replayed batch replaces the same entities with the
     same rows, so it may start from its own earlier version. Read the result
     with :func:`latest_version`.
     """
@@ -134,44 +135,41 @@ def stream_period_summary(spark: SparkSession, paths: PanelPaths, output: str, s
     metadata, population = _static_lookups(spark, paths)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(
-            "bucket", F.pmod(F.xxhash64("country"), F.lit(STATE_BUCKETS)).cast("int")).persist()
-        try:
-            # Clustering by bucket writes few files per bucket and batch; the
-            # rebalance lets AQE split a bucket that holds a hot entity over
-            # several tasks instead of sending it all to one.
-            (batch.where(F.col("source") == "cases")
-             .select("country", "code", "year", "num_cases", "bucket")
-             .hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{state}/cases/batch_id={batch_id}"))
-            (batch.where(F.col("source") == "coverage")
-             .select("country", "code", "year", "pol3", "bucket")
+        batch = batch.withColumn("bucket", _bucket())
+        # Clustering by bucket writes few files per bucket and batch; the
+        # rebalance lets AQE split a bucket that holds a hot entity over
+        # several tasks instead of sending it all to one.
+        for kind, value in (("cases", "num_cases"), ("coverage", "pol3")):
+            (batch.where(F.col("source") == kind).select("country", "code", "year", value, "bucket")
              .hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{state}/coverage/batch_id={batch_id}"))
-            touched = batch.select("country").distinct()
-            buckets = batch.select("bucket").distinct()
-
-            def stored(kind: str, schema: str) -> DataFrame:
-                rows = spark.read.schema(schema).parquet(f"{state}/{kind}")
-                return (rows.where(F.col("batch_id") <= batch_id)
-                        .join(buckets, ["bucket"], "left_semi")
-                        .join(touched, ["country"], "left_semi")
-                        .drop("batch_id", "bucket"))
-
-            seen_cases = stored("cases", STATE_CASES_SCHEMA)
-            seen_coverage = stored("coverage", STATE_COVERAGE_SCHEMA)
-            enriched = enriched_panel(seen_cases, metadata, population, max_broadcast_rows)
-            fresh = period_summary_from_panel(enriched, seen_coverage)
-            if batch_id > 0:
-                previous = latest_version(spark, output)
-                fresh = previous.join(touched, ["country"], "left_anti").unionByName(fresh)
-            _publish_version(spark, fresh.select(*SUMMARY_COLUMNS), output, batch_id)
-        finally:
-            batch.unpersist()
+             .parquet(f"{state}/{kind}/batch_id={batch_id}"))
+        stored_cases = spark.read.schema(STATE_CASES_SCHEMA).parquet(f"{state}/cases").where(F.col("batch_id") <= batch_id)
+        stored_coverage = spark.read.schema(STATE_COVERAGE_SCHEMA).parquet(f"{state}/coverage").where(F.col("batch_id") <= batch_id)
+        arrived = (stored_cases.select("country", "bucket", "batch_id").unionByName(stored_coverage.select("country", "bucket", "batch_id"))
+                   .where(F.col("batch_id") == batch_id))
+        buckets = [r.bucket for r in arrived.select("bucket").distinct().collect()]  # at most STATE_BUCKETS
+        touched = arrived.select("country").distinct()
+        few = row_count_at_most(touched, max_broadcast_rows)
+
+        def renewed(rows: DataFrame) -> DataFrame:
+            rows = rows.where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
+            return rows.join(F.broadcast(touched), ["country"], "left_semi") if few else rows
+
+        enriched = enriched_panel(renewed(stored_cases), metadata, population, max_broadcast_rows)
+        fresh = period_summary_from_panel(enriched, renewed(stored_coverage))
+        if batch_id > 0:
+            previous = latest_version(spark, output)
+            kept = previous.join(F.broadcast(touched), ["country"], "left_anti") if few else previous.where(~_bucket().isin(buckets))
+            fresh = kept.unionByName(fresh)
+        _publish_version(spark, fresh.select(*SUMMARY_COLUMNS), output, batch_id)
 
     _run_to_end(arriving.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("country"), F.lit(STATE_BUCKETS)).cast("int")
+
+
 def latest_version(spark: SparkSession, output: str) -> DataFrame:
     """The newest committed version of a streaming output; versions being written are ignored."""
     commits = spark.read.schema("run_id string").json(f"{output}/{COMMITS}")

@@ -8,6 +8,7 @@ from panelkit.plans.periods import SUMMARY_COLUMNS
 from panelkit.sources.tables import PanelPaths
 from panelkit.streaming import panel as streaming
 from tests.oracle import compare
+from tests.test_plans import plan_text
 
 
 def rows(df):
@@ -90,3 +91,19 @@ def test_period_summary_refills_touched_entities(spark, arriving, scratch):
     streaming.stream_period_summary(spark, paths, out, state, ckpt, max_files_per_trigger=2)
     result = streaming.latest_version(spark, out).select(*SUMMARY_COLUMNS)
     assert_same(result, jobs.period_summary(spark, full))
+
+
+def test_a_batch_with_many_entities_moves_no_rows_to_pick_them(spark, arriving, scratch, monkeypatch):
+    paths, wave, full = arriving
+    out, plans, publish = f"{scratch}/out", [], streaming._publish_version
+
+    def publish_and_keep_plan(spark, rows, output, batch_id):
+        plans.append(plan_text(rows))
+        publish(spark, rows, output, batch_id)
+
+    monkeypatch.setattr(streaming, "_publish_version", publish_and_keep_plan)
+    for n in (1, 2):
+        wave(n)
+        streaming.stream_period_summary(spark, paths, out, f"{scratch}/state", f"{scratch}/ckpt", max_broadcast_rows=0)
+    assert len(plans) == 2 and not any(kind in plan for plan in plans for kind in ("LeftSemi", "LeftAnti"))
+    assert_same(streaming.latest_version(spark, out).select(*SUMMARY_COLUMNS), jobs.period_summary(spark, full))
