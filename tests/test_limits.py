@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from panelkit import jobs
 from panelkit.operators.joins import possible_matches, selective_join
+from panelkit.operators.quality import possible_repeats
 from panelkit.operators.reshape import dense_grid, packed_groups
+from panelkit.plans.quality import validate_inputs
 from panelkit.sources.publish import export_partitioned
 from panelkit.sources.tables import PanelPaths
 from tests.golden import write_golden
@@ -65,3 +67,21 @@ def test_large_groups_are_packed_in_order(spark):
         expected = sorted(i * 7919 % 50000 for i in range(g or 0, 50_000, 5))
         assert [e.n for e in row["all"]] == expected
         assert [e.n for e in row["some"]] == (expected if (g or 0) > 2 else [])
+
+
+def test_only_rows_that_may_be_repeated_are_compared(spark, data_dir):
+    rows = spark.range(200_000).selectExpr("CAST(id DIV 50 AS STRING) AS entity", "IF(id % 50 = 49, NULL, CAST(id % 50 - 5 AS INT)) AS year", "id")
+    rows = rows.union(rows.where("id % 5000 IN (7, 49)"))
+    repeated = rows.groupBy("entity", "year").count().where("count > 1")
+    on = F.col("r.entity").eqNullSafe(F.col("k.entity")) & F.col("r.year").eqNullSafe(F.col("k.year"))
+    expected = rows.alias("r").join(repeated.alias("k"), on, "left_semi")
+    assert expected.count() == 160
+    paths = PanelPaths.in_folder(f"{data_dir}/odd")
+    tables = [spark.read.parquet(p) for p in (paths.cases, paths.coverage, paths.metadata, paths.population)]
+    counts = []
+    for bound in (500_000, 0):
+        found = possible_repeats(rows.where("year IS NOT NULL OR id % 5000 = 49"), "entity", "year", bound)
+        assert found.columns == rows.columns and found.count() < 4000
+        assert expected.exceptAll(found).isEmpty()
+        counts.append(sorted(map(tuple, validate_inputs(*tables, max_broadcast_rows=bound).collect())))
+    assert counts[0] == counts[1] and len(counts[0]) == 13
