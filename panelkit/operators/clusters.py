@@ -24,24 +24,25 @@ def clustered(df: DataFrame, vector: str, k: int, starts: int = STARTS) -> DataF
     An empty table gives an empty result.
     """
     rows = materialized(df, "vectors")
+    features = array_to_vector(vector).alias("features")
     points = materialized(rows.groupBy(vector).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-                          .select(vector, "weight", array_to_vector(vector).alias("features")), "points")
+                          .select("weight", features), "points")
     different = points.count()
     if not different:
         return rows.select("*", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
+    # A vector alone decides its cluster, so rows get theirs where they are read.
     if different <= k:
-        split = points.withColumn("cluster", F.row_number().over(Window.orderBy(vector)))
+        numbers = rows.select(vector).distinct().withColumn("cluster", F.row_number().over(Window.orderBy(vector)))
+        split = rows.join(F.broadcast(numbers), vector)
     else:
-        split = _best_model(points, k, starts).transform(points).withColumn("cluster", F.col("cluster") + 1)
-    assigned = materialized(split.select(vector, "weight", "cluster"), "assigned")
+        split = (_best_model(points, k, starts).transform(rows.select("*", features)).drop("features")
+                 .withColumn("cluster", F.col("cluster") + 1))
     at = F.posexplode(vector).alias("at", "value")
-    means = (assigned.select("cluster", "weight", at).groupBy("cluster", "at")
-             .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("mean"))
-             .groupBy("cluster").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "mean"))), lambda m: m["mean"]).alias("centre")))
+    means = materialized(split.select("cluster", at).groupBy("cluster", "at").agg(F.avg("value").alias("mean"))
+                         .groupBy("cluster").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "mean"))), lambda m: m["mean"]).alias("centre")), "centres")
     squares = F.zip_with(vector, "centre", lambda x, m: (x - m) * (x - m))
-    distances = assigned.join(F.broadcast(means), "cluster").select(
-        vector, "cluster", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"))
-    return rows.join(distances, vector).select(*rows.columns, "cluster", "distance")
+    return split.join(F.broadcast(means), "cluster").select(
+        *rows.columns, "cluster", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"))
 
 
 def _best_model(points: DataFrame, k: int, starts: int) -> KMeansModel:

@@ -40,6 +40,17 @@ def test_few_different_vectors_have_a_cluster_each(spark, different):
     assert len({r.cluster for r in got}) == different and all(r.distance == 0 for r in got) and len(got) == len(rows)
 
 
+def test_rows_stay_in_place_once_clusters_are_found(spark):
+    rows = spark.range(400).selectExpr("id", "array(CAST(id % 40 AS DOUBLE), CAST(id % 7 AS DOUBLE)) AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = clustered(rows, "v", 3, starts=1)
+        assert "Exchange hashpartitioning" not in plan_text(got)
+        assert got.count() == 400 and got.select("v", "cluster").distinct().count() == rows.select("v").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_paths_take_the_entitys_mean_in_missing_periods(spark):
     rows = [("A", None, "Low", 1980, 50.0, 20.0), ("A", None, "Low", 1983, 70.0, 40.0), ("B", "B", "Low", 1980, 60.0, 30.0),
             ("C", "C", "Low", 1980, 60.0, math.inf), ("D", "D", None, 1983, 60.0, 30.0)]
