@@ -25,6 +25,16 @@ def test_dashboard_refresh_publishes_every_table(spark, data_dir, scratch):
     assert read_published(spark, scratch, "period_summary").count() == counts["period_summary"]
 
 
+def test_dashboard_frames_are_written_one_at_a_time(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    jobs.dashboard_refresh(spark, folder, output=scratch)
+    written = read_published(spark, scratch, "period_frames")
+    files = written.groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 3 and all(f["count"] == 1 for f in files)
+    expected = {r.year_group: r for r in jobs.period_frames(spark, folder).collect()}
+    assert {r.year_group: r for r in written.collect()} == expected
+
+
 def test_uncommitted_run_is_invisible(spark, scratch):
     def build(folder):
         spark.range(3).write.parquet(f"{folder}/t")
