@@ -11,6 +11,8 @@ from panelkit.operators.nearby import nearby_places, on_the_map, tile
 
 NEARBY_KM = 100.0
 MAX_ZOOM = 8
+# Periods whose sums a place carries side by side while it is paired with others.
+PERIODS_AT_ONCE = 16
 
 
 def nearby_rates(overlay: DataFrame, km: float = NEARBY_KM) -> DataFrame:
@@ -20,34 +22,49 @@ def nearby_rates(overlay: DataFrame, km: float = NEARBY_KM) -> DataFrame:
     has one place. Points at impossible places are left out. The mean and the largest rate
     are NULL without neighbours.
 
-    Points are first summed up by place, and only places are paired. So any number of
+    Points are summed up by place, and only places are paired. So any number of
     points at one place costs one row in the join, and its points see each other through
-    running sums before and after them, which leave out exactly their own entity.
+    running sums before and after their own entity, which leave out exactly that. A place
+    carries its sums of up to ``PERIODS_AT_ONCE`` periods side by side, so that two places are
+    measured once and not again in every period.
     """
-    points = materialized(overlay.where(on_the_map()), "map_points")
-    place = ["year_group", "lat", "lon"]
-    sums = lambda n, total, top: (F.sum(n).alias("n"), F.sum(total).alias("total"), F.max(top).alias("top"))
-    rate = "cases_per_million"
-    entities = points.groupBy(*place, "country").agg(*sums(F.lit(1), rate, rate))
-    near = nearby_places(entities.groupBy(*place).agg(*sums("n", "total", "top")), km, ["year_group"])
-    elsewhere = (near.where((F.col("near.lat") != F.col("lat")) | (F.col("near.lon") != F.col("lon")))
-                 .groupBy(*place).agg(*sums("near.n", "near.total", "near.top"))
-                 .select(*place, F.struct("n", "total", "top").alias("elsewhere")))
+    points = materialized(overlay.where(on_the_map() & F.col("year_group").isNotNull()), "map_points")
+    place, rate = ["year_group", "lat", "lon"], "cases_per_million"
+    elsewhere = _sums_nearby(points, km).select(*place, F.struct("n", "total", "top").alias("elsewhere"))
+    entity = F.dense_rank().over(Window.partitionBy(*place).orderBy("country"))
 
     def beside(order: Column) -> Column:
-        others = Window.partitionBy(*place).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.struct(*(f(c).over(others).alias(c) for f, c in ((F.sum, "n"), (F.sum, "total"), (F.max, "top"))))
+        others = Window.partitionBy(*place).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return F.struct(F.count(F.lit(1)).over(others).alias("n"), F.sum(rate).over(others).alias("total"), F.max(rate).over(others).alias("top"))
 
-    seen = (entities.select(*place, "country", beside(F.asc("country")).alias("before"), beside(F.desc("country")).alias("after"))
+    seen = (points.withColumn("_entity", entity)
+            .withColumns({"before": beside(F.col("_entity")), "after": beside(-F.col("_entity"))})
             .join(elsewhere, place, "left"))
     parts = ("before", "after", "elsewhere")
     add = lambda field, zero: sum((F.coalesce(F.col(f"{p}.{field}"), F.lit(zero)) for p in parts[1:]),
                                   F.coalesce(F.col(f"{parts[0]}.{field}"), F.lit(zero)))
-    seen = seen.select(*place, "country", add("n", 0).alias("neighbours"), add("total", 0.0).alias("total"),
-                       F.greatest(*(f"{p}.top" for p in parts)).alias("nearby_max"))
-    return points.join(seen, [*place, "country"]).select(
-        "country", "code", "year_group", "period_label", "income_group", "vaccination_category", rate, "neighbours",
-        F.try_divide("total", "neighbours").alias("nearby_cases_per_million"), "nearby_max")
+    return seen.select(
+        "country", "code", "year_group", "period_label", "income_group", "vaccination_category", rate, add("n", 0).alias("neighbours"),
+        F.try_divide(add("total", 0.0), add("n", 0)).alias("nearby_cases_per_million"), F.greatest(*(f"{p}.top" for p in parts)).alias("nearby_max"))
+
+
+def _sums_nearby(points: DataFrame, km: float) -> DataFrame:
+    """Per period and place: ``n``, ``total`` and ``top`` over all other places within ``km``; no row without any."""
+    number = F.row_number().over(Window.orderBy("year_group")) - 1
+    # A row per period, so one task can number them.
+    periods = F.broadcast(points.select("year_group").distinct().select(
+        "year_group", F.floor(number / PERIODS_AT_ONCE).alias("block"), (number % PERIODS_AT_ONCE).alias("slot")))
+    slots, fields = range(PERIODS_AT_ONCE), {"n": F.sum, "total": F.sum, "top": F.max}
+    rate = F.col("cases_per_million")
+    sums = [(f"{k}_{field}", add) for k in slots for field, add in fields.items()]
+    places = (points.join(periods, "year_group").groupBy("block", "lat", "lon").pivot("slot", list(slots))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(rate).alias("total"), F.max(rate).alias("top")))
+    near = (nearby_places(places, km, ["block"])
+            .where((F.col("near.lat") != F.col("lat")) | (F.col("near.lon") != F.col("lon")))
+            .groupBy("block", "lat", "lon").agg(*(add(f"near.{c}").alias(c) for c, add in sums)))
+    by_slot = F.array(*(F.struct(*(F.col(f"{k}_{field}").alias(field) for field in fields)) for k in slots))
+    return (near.select("block", "lat", "lon", F.posexplode(by_slot).alias("slot", "sums")).where("sums.n IS NOT NULL")
+            .join(periods, ["block", "slot"]).select("year_group", "lat", "lon", "sums.*"))
 
 
 def map_markers(overlay: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:

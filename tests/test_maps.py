@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators.nearby import nearby_places
+from panelkit.plans import maps
 from panelkit.plans.maps import map_markers, nearby_rates
 
 EDGES = [(90.0, 0.0), (90.0, 77.0), (-90.0, 10.0), (89.5, -170.0), (89.6, 12.0), (0.0, 180.0), (0.0, -180.0), (0.3, 179.9),
@@ -63,6 +64,20 @@ def test_nearby_rates(spark, shift):
     assert nearby_rates(spark.createDataFrame([], POINT)).count() == 0
 
 
+def test_places_are_paired_once_for_many_periods(spark, monkeypatch):
+    paired = []
+    monkeypatch.setattr(maps, "nearby_places", lambda places, *args: paired.append(places.count()) or nearby_places(places, *args))
+    rows = [(f"e{i}", "AAA", 1900 + 3 * period, "p", "g", "c", float(i + period), i / 2, 0.0)
+            for period in range(20) for i in range(5) if i != period % 7]
+    got = {(r.country, r.year_group): (r.neighbours, r.nearby_cases_per_million, r.nearby_max)
+           for r in nearby_rates(spark.createDataFrame(rows, POINT)).collect()}
+    expected = {}
+    for a in rows:
+        near = [b[6] for b in rows if b[2] == a[2] and b[0] != a[0] and km(a[7:], b[7:]) <= 100]
+        expected[a[0], a[2]] = (len(near), pytest.approx(sum(near) / len(near)) if near else None, max(near, default=None))
+    assert got == expected and paired == [10]
+
+
 def test_markers_hold_all_points_at_every_zoom(spark):
     rows = points()
     markers = map_markers(spark.createDataFrame(rows, POINT), max_zoom=5).collect()
