@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import exact, exact_ratio
 
+# Rows that a task can sort in about 400 MB, so without spilling them to disk.
+ROWS_PER_TASK = 2_000_000
+
 
 def pairing_weights(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str,
                     left_on: Sequence[str] | None = None) -> DataFrame:
@@ -55,13 +59,14 @@ def with_group_means(df: DataFrame, right: DataFrame, group: str, key: str, valu
 
     Both tables are dealt out by group together, once. Rows of a group then lie side by side, and
     both the pairing and the means are read off them, so neither table is moved again or written.
-    A group is gone through in one task, in a single sorted pass that can spill to disk.
+    A group is gone through in one task, in a single sorted pass that can spill to disk. Large tables
+    are dealt out to more tasks than the session's default, so that only a very large group has to.
     """
     both = df.withColumn("_left", F.lit(True)).unionByName(
         right.where(F.col(group).isNotNull() & F.col(key).isNotNull()).select(group, key, F.col(value).alias("_value"), F.lit(False).alias("_left")),
         allowMissingColumns=True)
     same_key, same_group = Window.partitionBy(group, key), Window.partitionBy(group)
-    paired = both.repartition(group).withColumn("_exact", exact("_value")).select(
+    paired = _dealt_out(both, group).withColumn("_exact", exact("_value")).select(
         *df.columns, "_left",
         F.count_if(~F.col("_left")).over(same_key).alias("_m"),
         F.count("_value").over(same_key).alias("_c"),
@@ -74,3 +79,11 @@ def with_group_means(df: DataFrame, right: DataFrame, group: str, key: str, valu
     return (sums.withColumn("_exact_mean", F.when(F.col("_group_e") == F.col("_group_c"), exact_ratio("_group_s", "_group_c")))
             .withColumn("_mean", F.coalesce(F.col("_exact_mean").cast("double"), F.try_divide("_group_p", "_group_c")))
             .drop("_group_s", "_group_c", "_group_e", "_group_p"))
+
+
+def _dealt_out(df: DataFrame, by: str) -> DataFrame:
+    """``df`` partitioned by a column, with about ``ROWS_PER_TASK`` rows in a partition or fewer."""
+    tasks = math.ceil(df.count() / ROWS_PER_TASK)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(by)
+    return df.repartition(tasks, by)

@@ -240,9 +240,13 @@ def first_period_view(summary: DataFrame, coordinates: DataFrame,
 
 
 def ordered_period_summary(summary: DataFrame) -> DataFrame:
-    """The summary with a global ``position`` by period start, country, code, income group."""
+    """The summary with a global ``position`` by period start, country, code, income group.
+
+    A global sort reads its input twice, first for the bounds of its ranges. So the summary
+    is written once to the shared folder rather than computed for both.
+    """
     order = ["year_group", "country", "code", "income_group"]
-    positioned = global_position(summary, [F.asc(c) for c in order])
+    positioned = global_position(materialized(summary, "period_summary"), [F.asc(c) for c in order])
     return positioned.select("position", *SUMMARY_COLUMNS)
 
 

@@ -3,9 +3,12 @@
 from pyspark.sql import functions as F
 
 from panelkit import jobs
+from panelkit.operators import impute
 from panelkit.operators.joins import possible_matches, selective_join
 from panelkit.operators.quality import possible_repeats
 from panelkit.operators.reshape import dense_grid, packed_groups
+from panelkit.operators.ordering import global_position
+from panelkit.plans import periods
 from panelkit.plans.quality import validate_inputs
 from panelkit.sources.publish import export_partitioned
 from panelkit.sources.tables import PanelPaths
@@ -85,3 +88,20 @@ def test_only_rows_that_may_be_repeated_are_compared(spark, data_dir):
         assert expected.exceptAll(found).isEmpty()
         counts.append(sorted(map(tuple, validate_inputs(*tables, max_broadcast_rows=bound).collect())))
     assert counts[0] == counts[1] and len(counts[0]) == 13
+
+
+def test_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    cases = spark.range(20_000).selectExpr("CAST(id % 500 AS STRING) AS country", "CAST(id DIV 500 AS INT) AS year")
+    coverage = cases.where("year % 3 > 0").withColumn("v", F.col("year").cast("double"))
+    paired = lambda: impute.with_group_means(cases, coverage, "country", "year", "v")
+    expected = sorted(map(tuple, paired().collect()))
+    monkeypatch.setattr(impute, "ROWS_PER_TASK", 1000)
+    assert paired().rdd.getNumPartitions() == 33
+    assert sorted(map(tuple, paired().collect())) == expected and len(expected) == 20_000
+
+
+def test_summary_is_computed_once_for_its_order(spark, data_dir, monkeypatch):
+    sorted_plans = []
+    monkeypatch.setattr(periods, "global_position", lambda df, *args: sorted_plans.append(plan_text(df)) or global_position(df, *args))
+    assert jobs.ordered_period_summary(spark, f"{data_dir}/sf0.001").count() > 0
+    assert "Window" not in sorted_plans[0] and "Exchange" not in sorted_plans[0]
